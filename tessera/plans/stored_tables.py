@@ -27,6 +27,7 @@ from tessera.plans.click_log import CLICK_COLUMNS
 from tessera.session import job_database, job_folder
 from tessera.sinks.export import delimited_line, export_delimited
 from tessera.sinks.tables import (
+    cluster_for_partitions,
     create_table,
     create_table_as,
     create_table_like,
@@ -43,7 +44,7 @@ from tessera.tables import inspection, maintenance
 def store(df: DataFrame, table: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
     """Save ``df`` as a managed table (partition columns moved last) and return it."""
     cols = [c for c in df.columns if c not in partition_by] + list(partition_by)
-    writer = df.select(*cols).write.format(fmt)
+    writer = cluster_for_partitions(df.select(*cols), partition_by).write.format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)

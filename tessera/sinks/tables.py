@@ -106,8 +106,9 @@ def overwrite_dynamic_partitions(df: DataFrame, table: str) -> None:
     """
     spark = df.sparkSession
     target = spark.table(table).schema
+    rows = cluster_for_partitions(conform(df, target), partition_columns(spark, table))
     with dynamic_partition_overwrite(spark):
-        conform(df, target).write.insertInto(table, overwrite=True)
+        rows.write.insertInto(table, overwrite=True)
 
 
 def overwrite_static_partition(df: DataFrame, table: str, spec: dict[str, str]) -> None:
@@ -151,6 +152,17 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def cluster_for_partitions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each output partition's rows together before a partitioned write.
+
+    Without this every task writes a file into every partition it holds rows
+    of (tasks x partitions small files). The rebalance hint shuffles by the
+    partition columns and lets adaptive execution split a hot partition over
+    several tasks and merge small ones, so file counts follow data volume.
+    """
+    return df.hint("rebalance", *keys) if keys else df
+
+
 def _static_overwrite(spark: SparkSession):
     """Force static overwrite mode (the whole table or the named partition)."""
     return settings(spark, {"spark.sql.sources.partitionOverwriteMode": "static"})
