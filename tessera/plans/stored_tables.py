@@ -267,12 +267,14 @@ def cte_insert_cloned(spark: SparkSession, folder: str, trade_type: str = "cpc")
 def click_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each load day of clicks, in day order, into a table keyed by click id.
 
-    Each day is one staged merge; the day list comes from the partition
-    values (a calendar's worth), not from the rows.
+    The table is partitioned by the load day of each click's current
+    version, so a day's merge rewrites only the days holding clicks it
+    supersedes plus its own day, not the whole table. The day list comes from
+    the partition values (a calendar's worth), not from the rows.
     """
     table = f"{job_database(spark, 'click_upsert_merge')}.clicks"
     clicks = warehouse.clicks(spark, folder).select(*CLICK_COLUMNS)
-    create_table(spark, table, clicks.schema)
+    create_table(spark, table, clicks.schema, partition_by=["dt"])
     days = [r.dt for r in clicks.select("dt").distinct().orderBy("dt").collect()]
     for day in days:
         maintenance.merge_latest(spark, table, clicks.where(F.col("dt") == day), "click_id", "update_time")

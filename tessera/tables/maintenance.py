@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, ShortType, StructField, StructType
 
-from tessera.session import unique_suffix
-from tessera.sinks.tables import column_ddl, partition_columns, quote
+from tessera.session import job_folder, unique_suffix
+from tessera.sinks.tables import column_ddl, overwrite_dynamic_partitions, partition_columns, quote
 from tessera.sources.delimited import is_integer_text
 
 
@@ -167,21 +167,71 @@ def delete_by_rewrite(spark: SparkSession, table: str, keep: Column) -> DataFram
     return rewrite_table(spark, table, lambda rows: rows.where(keep))
 
 
+def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``version`` (partial aggregation)."""
+    others = [c for c in rows.columns if c != key]
+    latest = rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row"))
+    return latest.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in rows.columns])
+
+
 def merge_latest(
     spark: SparkSession, table: str, increment: DataFrame, key: str, version: str
 ) -> DataFrame:
     """Upsert ``increment`` into ``table`` by ``key``, keeping the greatest ``version``.
 
-    A new key is inserted, an existing one replaced only by a greater version.
-    Merging the same increment twice changes nothing. The merged contents are
-    staged and swapped in, so an interrupted merge leaves the table as it was.
+    A new key is inserted; an existing one is replaced only by a greater
+    version; merging the same increment twice changes nothing. On a
+    partitioned table only the partitions that lose a row or gain one are
+    rewritten: they are staged first and then replaced by a dynamic-partition
+    overwrite, and partitions left empty are dropped. An unpartitioned table
+    is rewritten whole, staged and swapped in.
     """
-    def build(rows: DataFrame) -> DataFrame:
-        both = rows.unionByName(increment.select(*rows.columns))
-        others = [c for c in rows.columns if c != key]
-        latest = both.groupBy(key).agg(
-            F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row")
+    incoming = latest_per_key(increment.select(*spark.table(table).columns), key, version)
+    parts = partition_columns(spark, table)
+    if not parts:
+        return rewrite_table(
+            spark, table, lambda rows: latest_per_key(rows.unionByName(incoming), key, version)
         )
-        return latest.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in rows.columns])
+    current = spark.table(table)
+    existing = current.select(
+        key, F.col(version).alias("__old_v"), *[F.col(p).alias(f"__old_{p}") for p in parts]
+    )
+    # One row per incoming key that already exists: the size of the increment.
+    matched = incoming.select(key, F.col(version).alias("__new_v")).join(existing, key).persist()
+    try:
+        replaced = matched.where(F.col("__new_v") > F.col("__old_v"))
+        kept = matched.where(~(F.col("__new_v") > F.col("__old_v"))).select(key)
+        winners = incoming.join(kept, key, "left_anti")
+        # Partition values touched by this merge: a calendar's worth at most.
+        touched_df = replaced.select(*[F.col(f"__old_{p}").alias(p) for p in parts]).unionByName(
+            winners.select(*parts)
+        ).distinct()
+        touched = {tuple(r) for r in touched_df.collect()}
+        if not touched:
+            return current
+        in_touched = F.lit(False)
+        for values in touched:
+            cond = F.lit(True)
+            for p, v in zip(parts, values):
+                cond = cond & (F.col(p) == F.lit(v))
+            in_touched = in_touched | cond
+        survivors = current.where(in_touched).join(replaced.select(key), key, "left_anti")
+        rebuilt = survivors.unionByName(winners)
+        staged = job_folder(spark, "merge_stage")
+        rebuilt.write.format(table_format(spark, table)).partitionBy(*parts).save(staged)
+    finally:
+        matched.unpersist()
+    stage = spark.read.format(table_format(spark, table)).schema(current.schema).load(staged)
+    overwrite_dynamic_partitions(stage.select(*current.columns), table)
+    present = {tuple(r) for r in stage.select(*parts).distinct().collect()}
+    for values in touched - present:
+        drop_partition(spark, table, dict(zip(parts, values)))
+    remove_folder(spark, staged)
+    return spark.table(table)
+
 
-    return rewrite_table(spark, table, build)
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this library created in the current run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
