@@ -9,6 +9,7 @@ a failure while writing leaves the old table as it was.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,9 +50,27 @@ def swap_in(spark: SparkSession, table: str, staged: str) -> None:
     except Exception:
         spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(table)}")
         raise
+    relocate_partitions(spark, table)
     spark.sql(f"DROP TABLE IF EXISTS {quote(old)}")
 
 
+def relocate_partitions(spark: SparkSession, table: str) -> None:
+    """Point every partition of a renamed managed table at its folder's new place.
+
+    Renaming moves the table's folder, but the catalog keeps the partitions'
+    old locations; without this the renamed table reads no rows.
+    """
+    if not partition_columns(spark, table):
+        return
+    base = table_location(spark, table).rstrip("/")
+    for row in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect():
+        spec = ", ".join(
+            f"`{unquote(k)}` = '{unquote(v).replace(chr(39), chr(92) + chr(39))}'"
+            for k, v in (part.split("=", 1) for part in row.partition.split("/"))
+        )
+        spark.sql(f"ALTER TABLE {quote(table)} PARTITION ({spec}) SET LOCATION '{base}/{row.partition}'")
+
+
 def rewrite_table(spark: SparkSession, table: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rewrite ``table`` with ``build(current rows)``, staged and swapped in.
 
