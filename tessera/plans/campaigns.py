@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_to_day
-from tessera.operators.joins import ANONYMOUS_PINS, has_at_most, identity_backfill
+from tessera.operators.joins import has_at_most, identity_backfill
 from tessera.session import job_database
 from tessera.sinks.tables import create_table, overwrite_dynamic_partitions
 from tessera.sources import warehouse

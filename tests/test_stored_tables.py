@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import UnboundedScanError
 from tessera.plans import stored_tables as st
-from tessera.tables import maintenance
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -36,3 +35,59 @@ JOBS = [
 @pytest.mark.parametrize("name,job,sql", JOBS, ids=[n for n, _, _ in JOBS])
 def test_stored_job_matches_sql(spark, odd, duck_odd, name, job, sql):
     assert_same_rows(job(spark, odd), duck_odd, sql)
+
+
+def test_file_inventory_sums_to_disk_usage(spark, odd):
+    files = st.file_inventory(spark, odd).collect()
+    assert files
+    root = os.path.commonpath([f.path.removeprefix("file:") for f in files])
+    on_disk = {}
+    for base, _, names in os.walk(root):
+        for n in names:
+            if not n.startswith((".", "_")):
+                on_disk[os.path.join(base, n)] = os.path.getsize(os.path.join(base, n))
+    assert sum(f.bytes for f in files) == sum(on_disk.values())
+    assert all(os.path.exists(f.path.removeprefix("file:")) for f in files)
+
+
+def test_storage_usage_counts_every_row(spark, odd):
+    usage = st.storage_usage(spark, odd).collect()
+    clicks = spark.read.parquet(f"{odd}/ad_click_log.parquet")
+    assert sum(r.rows for r in usage) == clicks.count()
+    assert all(r.files >= 1 and r.bytes > 0 for r in usage)
+    assert {r.dt for r in usage} == {r.dt for r in clicks.select("dt").distinct().collect()}
+
+
+def test_drop_table_keeps_external_files(spark, odd):
+    rows = {r.table_name: (r.existed, r.files_left) for r in st.drop_table_if_exists(spark, odd).collect()}
+    assert rows["clicks_managed"] == (True, 0)
+    assert rows["clicks_orc"][0] is True and rows["clicks_orc"][1] > 0
+    assert rows["no_such_table"] == (False, 0)
+
+
+def test_sample_is_within_bounds_and_from_eligible_rows(spark, odd):
+    day, percent = "2021-10-18", 20.0
+    out = st.sample_rtb_impressions(spark, odd, day=day, percent=percent, seed=11)
+    eligible = spark.read.parquet(f"{odd}/ad_impressions.parquet").where(
+        (F.col("business_type") == 64) & (F.col("dt") == day) & (F.col("pt") == "rtb")
+    )
+    n, q = eligible.count(), percent / 100
+    got = out.count()
+    assert abs(got - n * q) <= 4 * math.sqrt(n * q * (1 - q)) + 1
+    projected = eligible.select(
+        "pos_id", "ad_plan_id", "advertise_pin", "advertiser_id", "advertiser_type", "user_pin", "user_ip",
+        st.epoch_to_wallclock("impress_time").alias("impress_time"), "mobile_type", "device_id", "device_type",
+    )
+    assert out.exceptAll(projected).count() == 0
+
+
+def test_columnar_files_are_smaller_than_text(spark, odd):
+    rows = {(r.table_name, r.format): r for r in st.storage_format_comparison(spark, odd).collect()}
+    for table in ("ad_impressions", "ad_click_log"):
+        assert rows[(table, "orc_zstd")].bytes < rows[(table, "text")].bytes
+        assert rows[(table, "text")].fraction_of_text == 1.0
+
+
+def test_unbounded_scan_is_refused(spark, odd):
+    with pytest.raises(UnboundedScanError):
+        st.partition_range_scan(spark, odd, None, None)
