@@ -25,10 +25,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _local_seconds(seconds: Column | str, zone: str) -> Column:
+    """Epoch seconds shifted by the zone's offset at that instant.
+
+    ``from_utc_timestamp`` adds the offset to the internal microseconds using
+    cached zone rules; reading the result back with ``unix_seconds`` is plain
+    arithmetic, so no session-zone conversion is involved.
+    """
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(_col(seconds)), zone))
+
+
 def epoch_to_wallclock(seconds: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """Epoch seconds to the zone's wall-clock time as ``TIMESTAMP_NTZ``."""
-    utc = F.timestamp_add("SECOND", _col(seconds), _epoch_ntz())
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    return F.timestamp_add("SECOND", _local_seconds(seconds, zone), _epoch_ntz())
 
 
 def epoch_to_text(
@@ -46,7 +55,8 @@ def epoch_to_text(
 
 def epoch_to_day(seconds: Column | str, zone: str = LOCAL_ZONE) -> Column:
     """Epoch seconds to the zone's 'yyyy-MM-dd' day text."""
-    return F.to_date(epoch_to_wallclock(seconds, zone)).cast("string")
+    days = F.floor(_local_seconds(seconds, zone) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days).cast("string")
 
 
 def text_to_epoch(

@@ -81,10 +81,13 @@ def campaign_rows(routed: DataFrame) -> DataFrame:
 
 
 def resolved_exposures(spark: SparkSession, folder: str, snapshot: str) -> DataFrame:
-    """Routed impressions with anonymous accounts filled from one mapping snapshot."""
+    """Distinct routed impressions with accounts, anonymous ones filled from one snapshot."""
     routed = route_impressions(warehouse.impressions(spark, folder), warehouse.campaign_routes(spark, folder))
-    snap = warehouse.id_map(spark, folder).where(F.col("dt") == snapshot).select("uuid", "pin")
-    rows = routed.select("campaign", "imp_id", "user_id", "user_pin", "impress_time")
+    # Repeats change no count downstream, so both sides are de-duplicated before
+    # the join shuffles them: re-delivered impressions and repeated map rows
+    # cost one partial aggregation instead of join work.
+    snap = warehouse.id_map(spark, folder).where(F.col("dt") == snapshot).select("uuid", "pin").distinct()
+    rows = routed.select("campaign", "imp_id", "user_id", "user_pin", "impress_time").distinct()
     return identity_backfill(rows, snap, out_col="account")
 
 

@@ -9,7 +9,7 @@ with partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import DEFAULT_PATTERN, LOCAL_ZONE, epoch_to_day
@@ -230,15 +230,26 @@ def impression_log_validation(spark: SparkSession, folder: str, quarantine: str
 
 
 def write_impression_quarantine(checked: DataFrame, table: str) -> None:
-    """Write repeated copies and late rows, with a reason, partitioned by load day."""
-    # Copies of an impression are identical, so which one counts as first is moot.
-    copy_no = F.row_number().over(Window.partitionBy("imp_id").orderBy("imp_id"))
+    """Write repeated copies and late rows, with a reason, partitioned by load day.
+
+    Repeats are found from impression ids alone: a count per id (partially
+    aggregated, so only ids and counts are shuffled) picks the few repeated
+    ids, whose rows are then fetched by a join and written once per extra
+    copy. Late rows need no shuffle at all.
+    """
     cols = [c for c in checked.columns if not c.startswith("__")]
-    numbered = checked.withColumn("__copy", copy_no)
-    reason = F.when(F.col("__copy") > 1, F.lit("repeated")).when(F.col("__late"), F.lit("late"))
-    bad = numbered.where(reason.isNotNull()).select(
-        *[c for c in cols if c != "dt"], reason.alias("reason"), "dt"
+    data_cols = [c for c in cols if c != "dt"]
+    repeated_ids = (
+        checked.groupBy("imp_id").agg(F.count(F.lit(1)).alias("__copies")).where(F.col("__copies") > 1)
+    )
+    # Copies of an impression are identical rows: keep one and repeat it.
+    extra = (
+        checked.select(*cols).join(repeated_ids, "imp_id").dropDuplicates(["imp_id"])
+        .withColumn("__n", F.explode(F.sequence(F.lit(2), F.col("__copies"))))
+        .select(*data_cols, F.lit("repeated").alias("reason"), "dt")
     )
+    late = checked.where(F.col("__late")).select(*data_cols, F.lit("late").alias("reason"), "dt")
+    bad = extra.unionByName(late)
     create_table(checked.sparkSession, table, bad.schema, partition_by=["dt"])
     overwrite_dynamic_partitions(bad, table)
 
