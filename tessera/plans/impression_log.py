@@ -140,9 +140,11 @@ def select_columns_except(spark: SparkSession, folder: str, excluded: tuple[str,
 
 SELECT_COLUMNS_EXCEPT_SQL = "SELECT * EXCLUDE (dt, hour) FROM ad_impressions"
 
+# A chain of named results, each defined before the ones that read it.
 CTE_UNION_SQL = """
-WITH q1 AS (SELECT imp_id, pt, dt FROM {imps} WHERE dt = :day AND pt = 'rtb'),
-     q2 AS (SELECT imp_id, pt, dt FROM {imps} WHERE dt = :day AND pt = 'site')
+WITH day_rows AS (SELECT imp_id, pt, dt FROM {imps} WHERE dt = :day),
+     q1 AS (SELECT * FROM day_rows WHERE pt = 'rtb'),
+     q2 AS (SELECT * FROM day_rows WHERE pt = 'site')
 SELECT * FROM q1 UNION ALL SELECT * FROM q2
 """
 

@@ -248,9 +248,11 @@ def clustered_device_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+# Hive's from-first form: the CTE names the source, FROM leads the insert.
 CTE_INSERT_STATEMENT = """
 WITH q1 AS (SELECT * FROM {source} WHERE trade_type = :trade)
-INSERT OVERWRITE TABLE {target} SELECT * FROM q1
+FROM q1
+INSERT OVERWRITE TABLE {target} SELECT *
 """
 
 
