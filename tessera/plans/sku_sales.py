@@ -6,7 +6,9 @@ lines; lines of items missing from the catalog are ignored. Order lines are
 summed per item before they meet the catalog, so the join carries one row
 per item whatever the order volume.
 
-Ranks within a category are window functions partitioned by category. Shares
+Ranks that ties share (rank, dense rank, the tied running total) are computed
+over distinct (category, sales) values and joined back; positions that break
+ties by item are per-item windows partitioned by category. Shares
 use per-category totals from a grouped aggregate joined back, which avoids
 holding a category in one task. Whole-catalog rank, running total and share
 never use a single-partition window.
@@ -55,26 +57,46 @@ def top_skus_per_category(spark: SparkSession, folder: str, k: int = 3) -> DataF
     return category_row_number(spark, folder).where(F.col("rn") <= k)
 
 
-def category_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank by sales in the category; ties share a rank and leave a gap."""
-    return item_sales(spark, folder).select(
-        "item_third_cate_cd", "item_sku_id", "sales", F.rank().over(_by_sales()).alias("rnk")
+def _category_value_ranks(items: DataFrame) -> DataFrame:
+    """Rank, dense rank and tied running total per distinct (category, sales) value.
+
+    Ties share all three, so they are computed over one row per distinct
+    sales value of a category and joined back to the items. A category full
+    of items with few distinct sales values stays a small window.
+    """
+    values = items.groupBy("item_third_cate_cd", "sales").agg(F.count(F.lit(1)).alias("__n"))
+    order = _by_sales()
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return values.select(
+        "item_third_cate_cd", "sales",
+        (F.lit(1) + F.coalesce(F.sum("__n").over(before), F.lit(0))).cast("int").alias("rnk"),
+        F.row_number().over(order).alias("drnk"),
+        F.sum(F.col("sales") * F.col("__n")).over(upto).alias("running_sales"),
     )
 
 
-def category_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank by sales in the category; ties share a rank with no gap."""
-    return item_sales(spark, folder).select(
-        "item_third_cate_cd", "item_sku_id", "sales", F.dense_rank().over(_by_sales()).alias("drnk")
+def _with_value_ranks(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    items = item_sales(spark, folder)
+    ranks = _category_value_ranks(items).select("item_third_cate_cd", "sales", column)
+    return items.join(ranks, ["item_third_cate_cd", "sales"]).select(
+        "item_third_cate_cd", "item_sku_id", "sales", column
     )
 
 
+def category_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank by sales in the category; ties share a rank and leave a gap (1, 2, 2, 4)."""
+    return _with_value_ranks(spark, folder, "rnk")
+
+
+def category_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank by sales in the category; ties share a rank with no gap (1, 2, 2, 3)."""
+    return _with_value_ranks(spark, folder, "drnk")
+
+
 def category_running_sum_range(spark: SparkSession, folder: str) -> DataFrame:
-    """Running sales by descending sales; the default RANGE frame gives ties one value."""
-    return item_sales(spark, folder).select(
-        "item_third_cate_cd", "item_sku_id", "sales",
-        F.sum("sales").over(_by_sales()).alias("running_sales"),
-    )
+    """Running sales by descending sales, one value for tied items (a RANGE frame)."""
+    return _with_value_ranks(spark, folder, "running_sales")
 
 
 def category_running_sum_rows(spark: SparkSession, folder: str) -> DataFrame:
