@@ -465,7 +465,7 @@ def storage_format_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("fraction_of_text", F.col("bytes") / text_bytes)
 
 
-# --- reference SQL of the expected final states --------------------------------
+# --- DuckDB SQL stating each job's expected final state ------------------------
 
 _IMPRESSION_COLS_SQL = ", ".join(IMPRESSION_COLUMNS)
 _IMPRESSION_COLS_DT_LAST = ", ".join([c for c in IMPRESSION_COLUMNS if c not in ("dt", "hour", "pt")] + ["pt", "hour", "dt"])
