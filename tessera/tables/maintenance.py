@@ -212,6 +212,7 @@ def merge_latest(
             spark, table, lambda rows: latest_per_key(rows.unionByName(incoming), key, version)
         )
     current = spark.table(table)
+    fmt = table_format(spark, table)
     existing = current.select(
         key, F.col(version).alias("__old_v"), *[F.col(p).alias(f"__old_{p}") for p in parts]
     )
@@ -237,18 +238,31 @@ def merge_latest(
         survivors = current.where(in_touched).join(replaced.select(key), key, "left_anti")
         rebuilt = survivors.unionByName(winners)
         staged = job_folder(spark, "merge_stage")
-        rebuilt.write.format(table_format(spark, table)).partitionBy(*parts).save(staged)
+        rebuilt.write.format(fmt).partitionBy(*parts).save(staged)
     finally:
         matched.unpersist()
-    stage = spark.read.format(table_format(spark, table)).schema(current.schema).load(staged)
+    stage = spark.read.format(fmt).schema(current.schema).load(staged)
     overwrite_dynamic_partitions(stage.select(*current.columns), table)
-    present = {tuple(r) for r in stage.select(*parts).distinct().collect()}
+    present = _partitions_in_files(stage.inputFiles(), parts)
     for values in touched - present:
         drop_partition(spark, table, dict(zip(parts, values)))
     remove_folder(spark, staged)
     return spark.table(table)
 
 
+def _partitions_in_files(paths: Sequence[str], parts: Sequence[str]) -> set[tuple[str, ...]]:
+    """Partition values named by ``k=v`` folders in file paths (a listing, not a scan)."""
+    found = set()
+    for path in paths:
+        values = dict(
+            (unquote(k), unquote(v))
+            for k, v in (seg.split("=", 1) for seg in path.split("/")[:-1] if "=" in seg)
+        )
+        if all(p in values for p in parts):
+            found.add(tuple(values[p] for p in parts))
+    return found
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this library created in the current run."""
     jvm = spark.sparkContext._jvm
