@@ -58,22 +58,21 @@ def identity_backfill(
     A row whose ``pin_col`` is one of ``sentinels`` yields one row per mapping
     row with the same visitor, taking that mapping row's account as it is
     (NULL and '' included); with no match the row is dropped. A row with any
-    other non-NULL account passes through. NULL accounts pass neither test and
-    are dropped. This is a join on the anonymous branch plus a union, not a left
-    join with ``coalesce``, which would keep unmatched and NULL rows.
+    other non-NULL account passes through once. NULL accounts pass neither
+    test and are dropped.
+
+    The facts are read once: a left join whose condition only lets anonymous
+    rows match, followed by a filter that keeps matched anonymous rows and
+    known rows. (A left join with ``coalesce`` alone would keep unmatched and
+    NULL rows and turn a NULL mapped account into the sentinel.)
     """
-    sentinel_list = list(sentinels)
-    known = facts.where(~F.col(pin_col).isin(sentinel_list)).withColumn(out_col, F.col(pin_col))
-    anonymous = facts.where(F.col(pin_col).isin(sentinel_list))
     accounts = mapping.select(
-        F.col(map_visitor).alias("__visitor"), F.col(map_pin).alias("__account")
-    )
-    resolved = (
-        anonymous.join(accounts, anonymous[visitor_col] == accounts["__visitor"], "inner")
-        .withColumn(out_col, F.col("__account"))
-        .drop("__visitor", "__account")
+        F.col(map_visitor).alias("__visitor"), F.col(map_pin).alias("__account"), F.lit(True).alias("__hit")
     )
+    anonymous = F.col(pin_col).isin(list(sentinels))
+    joined = facts.join(accounts, (F.col(visitor_col) == F.col("__visitor")) & anonymous, "left")
+    kept = joined.where((anonymous & F.col("__hit")) | ~anonymous)
+    out = kept.withColumn(out_col, F.when(anonymous, F.col("__account")).otherwise(F.col(pin_col)))
     if source_col is not None:
-        known = known.withColumn(source_col, F.lit("log"))
-        resolved = resolved.withColumn(source_col, F.lit("map"))
-    return known.unionByName(resolved)
+        out = out.withColumn(source_col, F.when(anonymous, F.lit("map")).otherwise(F.lit("log")))
+    return out.drop("__visitor", "__account", "__hit")
