@@ -94,8 +94,10 @@ def ordered_totals(
 def global_row_number(df: DataFrame, rn_col: str = "rn") -> DataFrame:
     """Number all rows 1..n in no stated order, without moving them.
 
-    Both passes read the same deterministic scan, so a partition's row count
-    in the first pass matches the rows it numbers in the second.
+    The counting pass and the numbering pass must see the same partitions:
+    true for a file scan or a repartition to a fixed number of partitions. An
+    input whose partitions come from an adaptive shuffle (which may be
+    coalesced differently per query) should be written or checkpointed first.
     """
     tagged = df.withColumn("__pid", F.spark_partition_id()).withColumn(
         "__mid", F.monotonically_increasing_id()
