@@ -49,7 +49,7 @@ def ordered_totals(
     ``rank_col`` is 1 + the number of rows strictly before the row's value in
     the order; ``dense_rank_col`` (optional) is 1 + the number of distinct
     values before it; ``running_col`` is the sum of ``weight`` over all rows
-    whose value comes before or equals the row's. ``value`` must not be NULL.
+    whose value comes before or equals the row's. ``value`` must be numeric and not NULL.
     """
     distinct = df.groupBy(value).agg(
         F.count(F.lit(1)).alias("__n"), F.sum(weight).alias("__s")
