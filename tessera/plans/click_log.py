@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import DEFAULT_PATTERN, LOCAL_ZONE, text_to_epoch as _text_epoch
 from tessera.operators.relational import distribute_sort
 from tessera.sources import warehouse
+from tessera.tables.maintenance import latest_per_key
 
 CLICK_COLUMNS = (
     "click_id", "ad_plan_id", "advertise_pin", "advertiser_id", "advertiser_type",
@@ -22,21 +23,9 @@ CLICK_COLUMNS = (
 )
 
 
-def latest_versions(clicks: DataFrame, key: str = "click_id", version: str = "update_time") -> DataFrame:
-    """One row per ``key``: the row with the greatest ``version`` (text order).
-
-    Rows equal in key and version are copies, so the pick is determined.
-    """
-    others = [c for c in clicks.columns if c != key]
-    latest = clicks.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row")
-    )
-    return latest.select(key, *[F.col(f"__row.{c}").alias(c) for c in others])
-
-
 def latest_click_per_id(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest version of every click."""
-    return latest_versions(warehouse.clicks(spark, folder).select(*CLICK_COLUMNS))
+    """The latest version of every click (rows equal in id and update time are copies)."""
+    return latest_per_key(warehouse.clicks(spark, folder).select(*CLICK_COLUMNS), "click_id", "update_time")
 
 
 LATEST_CLICK_PER_ID_SQL = f"""
