@@ -10,11 +10,10 @@ are rejected as a whole.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.expressions import once
 from tessera.session import job_folder
 from tessera.sources import warehouse
 
@@ -27,11 +26,6 @@ SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\f\r"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_window_words(words: Column, width: int = WINDOW_WORDS) -> Column:
     """How many words lie in a window of ``width`` words that occurs twice or more in the text."""
 
@@ -49,15 +43,15 @@ def repeated_window_words(words: Column, width: int = WINDOW_WORDS) -> Column:
     def of_windows(keys: Column) -> Column:
         placed = F.array_sort(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), 0).otherwise(
-            _let(_let(placed, repeated_places), covered_words)
+            once(once(placed, repeated_places), covered_words)
         )
 
     def of_hashes(hashes: Column) -> Column:
         starts = F.sequence(F.lit(0), F.size(hashes) - width)
         keys = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(width)]))
-        return F.when(F.size(hashes) < width, 0).otherwise(_let(keys, of_windows))
+        return F.when(F.size(hashes) < width, 0).otherwise(once(keys, of_windows))
 
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
+    return once(F.transform(words, lambda w: F.xxhash64(w)), of_hashes)
 
 
 def text_measures(text: Column) -> dict[str, Column]:
@@ -65,12 +59,12 @@ def text_measures(text: Column) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    counted = _let(words, lambda w: F.struct(F.size(w).alias("words"), repeated_window_words(w).alias("repeated")))
+    counted = once(words, lambda w: F.struct(F.size(w).alias("words"), repeated_window_words(w).alias("repeated")))
     return {
         "word_counts": counted,
         "word_chars": F.char_length(F.translate(text, BLANKS, "")).cast("long"),
         "n_symbols": (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long"),
-        "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
+        "n_dup_lines": once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
     }
 
 
