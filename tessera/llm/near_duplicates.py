@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -332,6 +332,28 @@ def link_near_duplicates(
     )
 
 
+def keep_one_per_class(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each class of near-duplicates, the one with the smallest id; columns unchanged.
+
+    Rows that share an id are told apart by their text, and of exact repeats
+    one stays. Documents without words all stay.
+    """
+    classes = link_near_duplicates(docs, id_col=id_col, text_col=text_col, **options).select(
+        F.col(id_col).cast("long").alias("of"), F.col("text_key").alias("key"), "class_id", "n_links"
+    )
+    first = classes.where((F.col("n_links") > 0) & F.col("of").eqNullSafe(F.col("class_id"))).groupBy("of").agg(
+        F.min("key").alias("key"), F.lit(False).alias("lone")
+    )
+    lone = classes.where("n_links = 0").select("of", "key", F.lit(True).alias("lone")).distinct()
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(id_col).cast("long").alias("id"),
+        F.xxhash64(text_col).alias("text_key"),
+    )
+    chosen = rows.join(first.union(lone), F.col("id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("key")))
+    copy = F.row_number().over(Window.partitionBy("id", "text_key").orderBy("text_key"))
+    return chosen.withColumn("copy", copy).where("copy = 1 or lone").select("row.*")
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
     return link_near_duplicates(warehouse.table(spark, folder, "documents")).drop("text_key")

@@ -238,9 +238,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
     return packed.withColumnRenamed("id", options.get("id_col", "doc_id"))
 
 
+def read_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The tokenizer that ends words in its vocabulary, from ``tokenizer_dir`` or the folder in TOKENIZER_DIR."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        return f.read()
+
+
 def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as f:
-        tokenizer = f.read()
-    return pack_documents(warehouse.table(spark, folder, "documents"), tokenizer)
+    return pack_documents(warehouse.table(spark, folder, "documents"), read_tokenizer(tokenizer_dir))

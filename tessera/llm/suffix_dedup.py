@@ -32,7 +32,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.textbytes import binary_column, joined_bytes, sliding, substring_hashes
@@ -321,6 +321,16 @@ def merge_bucket(length: int) -> Callable:
     return run
 
 
+def whole_characters(kept: Column) -> Column:
+    """The text of UTF-8 bytes without the pieces of characters that a cut left behind."""
+    # Latin-1 maps every byte to one character, so a pattern can tell sound sequences from torn ones.
+    as_bytes = F.decode(kept, "ISO-8859-1")
+    sound = r"[\x00-\x7F]|[\xC2-\xDF][\x80-\xBF]|[\xE0-\xEF][\x80-\xBF]{2}|[\xF0-\xF4][\x80-\xBF]{3}"
+    torn = rf"((?:{sound})++)|[\x80-\xFF]"
+    repaired = F.encode(F.regexp_replace(as_bytes, torn, "$1"), "ISO-8859-1")
+    return F.when(F.is_valid_utf8(kept.cast("string")), kept.cast("string")).otherwise(repaired.cast("string"))
+
+
 def cut_spans(key: tuple, texts: pa.Table, spans: pa.Table) -> pa.Table:
     """The chunk's rows with what is left of each text and counts of what went."""
     table, data, offsets = _chunk_layout(texts)
@@ -384,6 +394,18 @@ def remove_repeated_passages(
     )
 
 
+def cut_documents(docs: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
+    """The documents without repeated passages, their other columns unchanged.
+
+    A character of which only some bytes were cut goes as a whole. A document
+    whose whole text was cut goes; one that had no text stays.
+    """
+    left = remove_repeated_passages(docs, text_col=text_col, **options)
+    columns = [F.col("text") if c == text_col else F.col(f"row.`{c}`") for c in docs.columns]
+    whole = left.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", whole_characters(F.col("kept")))
+    return whole.select(*[c.alias(name) for c, name in zip(columns, docs.columns)])
+
+
 def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     """What passage removal leaves of each document: sizes, removed runs and a digest of the rest."""
     docs = warehouse.table(spark, folder, "documents").select("doc_id", "text")
