@@ -31,10 +31,11 @@ WORD_SLOTS = 1 << 14
 LEAST_SURPRISE = 25.0
 STEPS = 25
 CLOSE_ENOUGH = 1e-3
+PULL = 0.05
 
 DOMAINS = ("good", "poor", "toxic")
 # Tokens wanted of each domain for each token of the first one that the corpus holds.
-TARGETS = {"good": 1.0, "poor": 0.05, "toxic": 0.0}
+TARGETS = {"good": 1.0, "poor": 0.08, "toxic": 0.0}
 MARKS = "#*$%&|<>!"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -141,7 +142,9 @@ def fit_rates(weighed: DataFrame, targets: dict[str, float]) -> Column:
 
     Rates start at 1. Each step moves them against the gradient of the squared
     distance between domain totals and targets, scaled by the domain's size,
-    and lifts negative ones to 0.
+    and lifts negative ones to 0. A weak pull towards 1 settles the rates that
+    the targets leave open, so documents that hardly belong to an unwanted
+    domain aren't given up for its last tokens.
     """
     rate: Column = F.lit(1.0)
     wanted: list[float] = []
@@ -156,7 +159,7 @@ def fit_rates(weighed: DataFrame, targets: dict[str, float]) -> Column:
         if max(map(abs, off)) < CLOSE_ENOUGH:
             break
         step = reduce(lambda a, b: a + b, [F.col(d) * F.lit(0.8 * x) for d, x in zip(DOMAINS, off)])
-        rate = F.greatest(F.lit(0.0), rate - step)
+        rate = F.greatest(F.lit(0.0), rate * (1 - 0.8 * PULL) + F.lit(0.8 * PULL) - step)
     return rate
 
 
