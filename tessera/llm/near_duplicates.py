@@ -187,11 +187,15 @@ def _compare_rest(needed: list[tuple[int, int]]) -> Callable:
         asks = table["asks"].to_numpy()
         a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for rows in _groups(table["block"].to_numpy(), table["bucket"].to_numpy()):
-            open_rows = rows
-            for i in rows[asks[rows]]:
-                near = open_rows[may_be_near(codes[i : i + 1], codes[open_rows], needed)]
-                a.append(np.full(len(near), node[i]))
-                b.append(node[near])
+            root = np.arange(len(rows))
+            for i in np.flatnonzero(asks[rows]):
+                near = may_be_near(codes[rows[i]][None], codes[rows], needed)
+                joined = np.unique(root[near])
+                root[np.isin(root, joined)] = joined[0]
+            # One row per text that hangs together with another one is enough.
+            moved = np.flatnonzero(root != np.arange(len(rows)))
+            a.append(node[rows[moved]])
+            b.append(node[rows[root[moved]]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return run
