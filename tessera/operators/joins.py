@@ -1,4 +1,4 @@
-"""Joins: a size-checked broadcast and the identity backfill.
+"""Joins: a size check for broadcasts and the identity backfill.
 
 A broadcast ships one side to every task, so it is only used behind a proven
 bound on that side's row count. Everything else is left to Spark: with
@@ -10,34 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may hold and still be shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows (reads at most one more)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven below ``max_rows``.
-
-    Otherwise the DataFrame is returned unchanged and the join shuffles.
-    """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def broadcast_join(
-    big: DataFrame, small: DataFrame, on: Column | str | Sequence[str], how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Map-side join of ``big`` with ``small`` when ``small`` is proven small."""
-    return big.join(broadcast_if_small(small, max_rows), on, how)
-
-
 ANONYMOUS_PINS = ("", "nobody")
 
 
@@ -61,18 +42,16 @@ def identity_backfill(
     other non-NULL account passes through once. NULL accounts pass neither
     test and are dropped.
 
-    The facts are read once: a left join whose condition only lets anonymous
-    rows match, followed by a filter that keeps matched anonymous rows and
-    known rows. (A left join with ``coalesce`` alone would keep unmatched and
-    NULL rows and turn a NULL mapped account into the sentinel.)
+    Only anonymous rows go through the join; known ones are added after it, so
+    they are neither shuffled nor sorted by visitor.
     """
-    accounts = mapping.select(
-        F.col(map_visitor).alias("__visitor"), F.col(map_pin).alias("__account"), F.lit(True).alias("__hit")
-    )
     anonymous = F.col(pin_col).isin(list(sentinels))
-    joined = facts.join(accounts, (F.col(visitor_col) == F.col("__visitor")) & anonymous, "left")
-    kept = joined.where((anonymous & F.col("__hit")) | ~anonymous)
-    out = kept.withColumn(out_col, F.when(anonymous, F.col("__account")).otherwise(F.col(pin_col)))
+    accounts = mapping.select(F.col(map_visitor).alias("__visitor"), F.col(map_pin).alias("__account"))
+    filled = (
+        facts.where(anonymous).join(accounts, F.col(visitor_col) == F.col("__visitor"))
+        .withColumn(out_col, F.col("__account")).drop("__visitor", "__account")
+    )
+    known = facts.where(~anonymous).withColumn(out_col, F.col(pin_col))
     if source_col is not None:
-        out = out.withColumn(source_col, F.when(anonymous, F.lit("map")).otherwise(F.lit("log")))
-    return out.drop("__visitor", "__account", "__hit")
+        filled, known = filled.withColumn(source_col, F.lit("map")), known.withColumn(source_col, F.lit("log"))
+    return known.unionByName(filled)

@@ -15,7 +15,7 @@ run time and splits the partitions of a hot visitor otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_to_day
@@ -23,10 +23,11 @@ from tessera.operators.joins import has_at_most, identity_backfill
 from tessera.session import job_database
 from tessera.sinks.tables import create_table, overwrite_dynamic_partitions
 from tessera.sources import warehouse
+from tessera.tables.maintenance import drop_partition
 
 DEFAULT_SNAPSHOT = "2021-12-31"
-# Routing rules are configuration; more than this many is a mistake, not data.
-MAX_ROUTES = 10_000
+# Up to this many routing rules are shipped to every task and prune the scan.
+BROADCAST_ROUTES = 10_000
 
 CAMPAIGN_IMPRESSION_COLUMNS = (
     "user_pin", "user_id", "device_id", "device_type", "mobile_type",
@@ -43,21 +44,19 @@ def route_impressions(impressions: DataFrame, routes: DataFrame) -> DataFrame:
     account. Comparisons are SQL's: an unknown test does not route.
     """
     rules = routes.select("campaign", "advertise_pin", "ad_plan_id", "dt_from", "dt_to")
-    if not has_at_most(rules, MAX_ROUTES):
-        raise ValueError(f"more than {MAX_ROUTES} routing rules")
-    # The rule table is proven small: read it once to prune the impression scan.
-    collected = rules.collect()
-    if not collected:
-        return impressions.limit(0).withColumn("campaign", F.lit(None).cast("string"))
-    lo = min(r["dt_from"] for r in collected)
-    hi = max(r["dt_to"] for r in collected)
-    plans = sorted({r["ad_plan_id"] for r in collected})
     pruned = impressions.where(
-        (F.col("dt") >= lo) & (F.col("dt") <= hi) & F.col("ad_plan_id").isin(plans)
-    ).where(
         (F.col("is_bill") != "1") & ((F.col("user_id") != "") | (F.col("user_pin") != ""))
     )
-    r = F.broadcast(rules).alias("r")
+    if has_at_most(rules, BROADCAST_ROUTES):
+        # The rule table is proven small: read it once to prune the impression scan.
+        usable = [r for r in rules.collect() if None not in r]
+        if not usable:
+            return impressions.limit(0).withColumn("campaign", F.lit(None).cast("string"))
+        lo, hi = min(r["dt_from"] for r in usable), max(r["dt_to"] for r in usable)
+        plans = sorted({r["ad_plan_id"] for r in usable})
+        pruned = pruned.where(F.col("dt").between(lo, hi) & F.col("ad_plan_id").isin(plans))
+        rules = F.broadcast(rules)
+    r = rules.alias("r")
     i = pruned.alias("i")
     joined = i.join(
         r,
@@ -83,11 +82,9 @@ def campaign_rows(routed: DataFrame) -> DataFrame:
 def resolved_exposures(spark: SparkSession, folder: str, snapshot: str) -> DataFrame:
     """Distinct routed impressions with accounts, anonymous ones filled from one snapshot."""
     routed = route_impressions(warehouse.impressions(spark, folder), warehouse.campaign_routes(spark, folder))
-    # Repeats change no count downstream, so both sides are de-duplicated before
-    # the join shuffles them: re-delivered impressions and repeated map rows
-    # cost one partial aggregation instead of join work.
+    # Repeated map rows would multiply join work; repeated impressions change no count downstream.
     snap = warehouse.id_map(spark, folder).where(F.col("dt") == snapshot).select("uuid", "pin").distinct()
-    rows = routed.select("campaign", "imp_id", "user_id", "user_pin", "impress_time").distinct()
+    rows = routed.select("campaign", "imp_id", "user_id", "user_pin", "impress_time")
     return identity_backfill(rows, snap, out_col="account")
 
 
@@ -203,7 +200,8 @@ def campaign_multi_insert(spark: SparkSession, folder: str, table: str | None =
     Hive's multi-insert scans the source once and feeds one insert per
     campaign. Here the routing join attaches the campaign to each row, so a
     single dynamic-partition insert replaces exactly the routed campaigns'
-    partitions from one scan; other campaigns' partitions stay.
+    partitions from one scan; other campaigns' partitions stay. A routed
+    campaign without rows now loses the partition it had.
     """
     if table is None:
         table = f"{job_database(spark, 'campaign_multi_insert')}.campaign_impressions"
@@ -211,7 +209,12 @@ def campaign_multi_insert(spark: SparkSession, folder: str, table: str | None =
         route_impressions(warehouse.impressions(spark, folder), warehouse.campaign_routes(spark, folder))
     )
     create_table(spark, table, routed.schema, partition_by=["campaign"])
-    overwrite_dynamic_partitions(routed, table)
+    written = Observation()
+    overwrite_dynamic_partitions(routed.observe(written, F.collect_set("campaign").alias("campaigns")), table)
+    filled = set(written.get["campaigns"])
+    for r in warehouse.campaign_routes(spark, folder).select("campaign").distinct().collect():
+        if r.campaign is not None and r.campaign not in filled:
+            drop_partition(spark, table, {"campaign": r.campaign})
     return spark.table(table)
 
 

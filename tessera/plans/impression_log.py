@@ -282,8 +282,9 @@ def late_impression_restatement(spark: SparkSession, folder: str, table: str | N
     overwrite_dynamic_partitions(restated, table)
     stored = spark.table(table)
     return stored.groupBy("event_dt").agg(
-        F.count_distinct("imp_id").alias("imps"),
-        F.count_distinct(F.when(F.col("dt") > F.col("event_dt"), F.col("imp_id"))).alias("late_imps"),
+        # The table holds each impression once.
+        F.count("imp_id").alias("imps"),
+        F.count(F.when(F.col("dt") > F.col("event_dt"), F.col("imp_id"))).alias("late_imps"),
     )
 
 

@@ -12,7 +12,8 @@ def incremental_impression_ingest(spark: SparkSession, folder: str) -> DataFrame
     """Stream the impression log into a dt-partitioned sink, dropping re-deliveries."""
     base = job_folder(spark, "impression_ingest")
     return ingest_impressions(
-        spark, folder, f"{base}/impressions", f"{base}/checkpoint", pattern="ad_impressions.parquet"
+        # The star lets the table be one file or a folder of part files.
+        spark, f"{folder.rstrip('/')}/ad_impressions.parquet*", f"{base}/impressions", f"{base}/checkpoint"
     )
 
 

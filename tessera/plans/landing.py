@@ -124,7 +124,7 @@ def _typed_sql(raw: str, dtype) -> str:
     if isinstance(dtype, StringType):
         return value
     if isinstance(dtype, (IntegerType, LongType)):
-        return f"CASE WHEN {value} RLIKE '^-?[0-9]+$' THEN try_cast({value} AS {dtype.simpleString()}) END"
+        return f"CASE WHEN {value} RLIKE r'\\A-?[0-9]+\\z' THEN try_cast({value} AS {dtype.simpleString()}) END"
     return f"try_cast({value} AS {dtype.simpleString()})"
 
 
@@ -169,7 +169,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     kind = F.lit(None).cast("string")
     for name, (prefix, _, _, _) in LINE_KINDS.items():
         kind = F.when(F.col("file_path").startswith(prefix), F.lit(name)).otherwise(kind)
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     typed = lines.select("file_path", "line_no", "line", kind.alias("kind"), text.alias("text")).where(
         F.col("kind").isNotNull()
     )

@@ -21,7 +21,7 @@ def quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -32,7 +32,7 @@ def column_ddl(schema: StructType) -> str:
         part = f"`{field.name}` {field.dataType.simpleString()}"
         comment = field.metadata.get("comment")
         if comment:
-            part += f" COMMENT {_literal(comment)}"
+            part += f" COMMENT {literal(comment)}"
         parts.append(part)
     return ", ".join(parts)
 
@@ -55,13 +55,13 @@ def create_table(
     """
     ddl = f"CREATE TABLE IF NOT EXISTS {quote(name)} ({column_ddl(schema)}) USING {fmt}"
     if options:
-        ddl += " OPTIONS (" + ", ".join(f"{_literal(k)} {_literal(v)}" for k, v in options.items()) + ")"
+        ddl += " OPTIONS (" + ", ".join(f"{literal(k)} {literal(v)}" for k, v in options.items()) + ")"
     if partition_by:
         ddl += " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in partition_by) + ")"
     if location:
-        ddl += f" LOCATION {_literal(location)}"
+        ddl += f" LOCATION {literal(location)}"
     if comment:
-        ddl += f" COMMENT {_literal(comment)}"
+        ddl += f" COMMENT {literal(comment)}"
     spark.sql(ddl)
 
 
@@ -119,7 +119,7 @@ def overwrite_static_partition(df: DataFrame, table: str, spec: dict[str, str])
     spark = df.sparkSession
     view = f"__static_insert_{abs(hash((table, tuple(spec.items()))))}"
     df.createOrReplaceTempView(view)
-    part = ", ".join(f"`{k}` = {_literal(v)}" for k, v in spec.items())
+    part = ", ".join(f"`{k}` = {literal(v)}" for k, v in spec.items())
     cols = ", ".join(f"`{c}`" for c in df.columns)
     try:
         with _static_overwrite(spark):

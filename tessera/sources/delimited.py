@@ -30,7 +30,7 @@ from tessera.functions.time import parse_wallclock
 
 NULL_MARKER = "\\N"
 INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"\A-?[0-9]+\z"
 
 
 def is_integer_text(value: Column) -> Column:

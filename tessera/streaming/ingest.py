@@ -1,17 +1,12 @@
 """Incremental impression ingest with Structured Streaming.
 
-New impression files are picked up as they land, re-delivered impressions
-are dropped, and rows are appended to a day-partitioned Parquet folder. The
-checkpoint records which files were read and the de-duplication state; the
-file sink commits each batch through its own log, so a stopped or failed
-run resumes where it left off and never writes a batch twice.
-
-Re-delivered copies are identical rows, so they share the load day ``dt``.
-The load day is the event time of the watermark: an impression id is
-remembered until the watermark passes its day plus ``dedup_delay``, which
-keeps the state bounded by a few days of ids however long the stream runs.
-Late impressions (an ``impress_time`` days before ``dt``) are not late for
-the watermark, because it follows the load day, not the impression time.
+New impression files are picked up as they land, re-delivered impressions are
+dropped, and the rest is added to a Parquet folder partitioned by load day and
+batch. Re-delivered copies are identical, so they share their load day: a batch
+is compared with what the sink holds of the batch's own days, however old those
+are. No state of past ids is kept and no row is too late. The checkpoint records
+which files were read. A batch that is run again after a failure replaces its
+own partitions, so nothing is lost or written twice.
 """
 
 from __future__ import annotations
@@ -19,8 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
-DEFAULT_DEDUP_DELAY = "2 days"
+BATCH = "ingest_batch"
 
 
 def impression_files(
@@ -34,44 +30,50 @@ def impression_files(
     return reader.parquet(folder)
 
 
-def drop_redelivered(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Keep the first arrival of each ``imp_id``, with state bounded by the watermark."""
-    columns = stream.columns
-    timed = stream.withColumn("__load_day", F.try_to_timestamp(F.col("dt"), F.lit("yyyy-MM-dd")))
-    return (
-        timed.withWatermark("__load_day", delay)
-        .dropDuplicatesWithinWatermark(["imp_id"])
-        .select(*columns)
+def add_batch(rows: DataFrame, batch: int, sink: str) -> None:
+    """Write the impressions of one batch that the sink doesn't hold from other batches."""
+    spark = rows.sparkSession
+    arrived = rows.dropDuplicates(["imp_id"])
+    days = [r.dt for r in rows.select("dt").distinct().collect()]
+    own_days = F.coalesce(F.col("dt").isin([d for d in days if d is not None]), F.lit(None in days))
+    held = _sink(spark, sink, rows.schema).where(own_days & (F.col(BATCH) != batch)).select(F.col("imp_id").alias("held"))
+    fresh = arrived.join(held, F.col("imp_id").eqNullSafe(F.col("held")), "left_anti")
+    (
+        fresh.withColumn(BATCH, F.lit(batch)).repartition("dt").write.partitionBy("dt", BATCH)
+        .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(sink)
     )
 
 
 def start_ingest(
     stream: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Append the stream to ``sink`` partitioned by ``dt``, checkpointed at ``checkpoint``."""
-    writer = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("dt")
-        .outputMode("append")
+    """Add the stream to ``sink`` batch by batch, checkpointed at ``checkpoint``."""
+    # An empty write makes the folder, so that the first batch can read it.
+    empty = stream.sparkSession.createDataFrame([], stream.schema)
+    empty.write.mode("append").partitionBy("dt").parquet(sink)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda rows, batch: add_batch(rows, batch, sink)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_ingested(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """The committed rows of the sink; ``dt`` stays text because the schema says so."""
-    return spark.read.schema(schema).parquet(sink).select(*[f.name for f in schema.fields])
+def _sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(StructType([*schema.fields]).add(BATCH, LongType())).parquet(sink)
+
+
+def read_ingested(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The sink's rows; ``dt`` stays text because the schema says so."""
+    return _sink(spark, sink, schema).select(*schema.names)
 
 
 def ingest_impressions(
     spark: SparkSession, source: str, sink: str, checkpoint: str, *, pattern: str = "*.parquet",
-    files_per_batch: int | None = None, delay: str = DEFAULT_DEDUP_DELAY,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every impression file now in ``source`` and return the sink's rows."""
     stream = impression_files(spark, source, pattern, files_per_batch)
-    query = start_ingest(drop_redelivered(stream, delay), sink, checkpoint)
+    query = start_ingest(stream, sink, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, ShortType, StructField, StructType
 
 from tessera.session import job_folder, unique_suffix
-from tessera.sinks.tables import column_ddl, overwrite_dynamic_partitions, partition_columns, quote
+from tessera.sinks.tables import column_ddl, literal, overwrite_dynamic_partitions, partition_columns, quote
 from tessera.sources.delimited import is_integer_text
 
 
@@ -156,7 +156,7 @@ def change_column(
 
     rewrite_table(spark, table, build)
     if comment is not None:
-        spark.sql(f"ALTER TABLE {quote(table)} ALTER COLUMN `{new}` COMMENT '{comment}'")
+        spark.sql(f"ALTER TABLE {quote(table)} ALTER COLUMN `{new}` COMMENT {literal(comment)}")
     return failed
 
 
@@ -167,7 +167,7 @@ def add_columns(spark: SparkSession, table: str, fields: Sequence[StructField])
 
 def drop_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
     """``ALTER TABLE ... DROP IF EXISTS PARTITION``: no error when it is absent."""
-    part = ", ".join(f"`{k}` = '{v}'" for k, v in spec.items())
+    part = ", ".join(f"`{k}` = {literal(v)}" for k, v in spec.items())
     spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({part})")
 
 

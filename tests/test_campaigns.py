@@ -1,6 +1,8 @@
 from pyspark.sql import functions as F
 
 from tessera.plans import campaigns
+from tessera.session import job_database, job_folder
+from tessera.sources.delimited import is_integer_text
 from tests.oracle import assert_same_rows
 
 
@@ -46,3 +48,23 @@ def test_multi_insert_keeps_other_partitions(spark, odd, duck_odd):
     out = campaigns.campaign_multi_insert(spark, odd, table)
     assert out.where("campaign = 'legacy'").count() == 3
     assert_same_rows(out.where("campaign != 'legacy'"), duck_odd, campaigns.CAMPAIGN_MULTI_INSERT_SQL)
+
+
+def test_campaign_without_rows_loses_its_partition(spark, odd):
+    table = f"{job_database(spark, 'lost_campaign')}.campaign_impressions"
+    first = campaigns.campaign_multi_insert(spark, odd, table)
+    routes = spark.read.parquet(f"{odd}/campaign_routes.parquet")
+    lost = first.select("campaign").first().campaign
+    folder = job_folder(spark, "lost_campaign_input")
+    spark.read.parquet(f"{odd}/ad_impressions.parquet").write.parquet(f"{folder}/ad_impressions.parquet")
+    unmatched = F.when(F.col("campaign") == lost, F.lit(-1)).otherwise(F.col("ad_plan_id"))
+    routes.withColumn("ad_plan_id", unmatched.cast("long")).write.parquet(f"{folder}/campaign_routes.parquet")
+    before = {r.campaign: r["count"] for r in first.groupBy("campaign").count().collect()}
+    after = campaigns.campaign_multi_insert(spark, folder, table).groupBy("campaign").count().collect()
+    assert {r.campaign: r["count"] for r in after} == {c: n for c, n in before.items() if c != lost}
+
+
+def test_integer_fields_take_digits_only(spark):
+    rows = spark.createDataFrame([("5",), ("-5",), ("5\r",), ("5\n",), ("+5",), (" 5",)], "v string")
+    got = [r[0] for r in rows.select(is_integer_text(F.col("v"))).collect()]
+    assert got == [True, True, False, False, False, False]
