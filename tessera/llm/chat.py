@@ -48,12 +48,13 @@ def fold_events(events: DataFrame) -> DataFrame:
     up_to = Window.partitionBy("conv_id").orderBy("message")
     own = Window.partitionBy("conv_id", "message")
     counted = events.withColumns({
+        "role": F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).over(own),
         "reset": F.greatest(F.max(again).over(up_to), F.max(edited).over(own)),
     }).where(F.col("reset").isNull() | (F.col("seq") >= F.col("reset")))
     text = F.coalesce(F.col("text"), F.lit(""))
     parts = F.array_sort(F.collect_list(F.struct("seq", text.alias("text"))))
     return counted.groupBy("conv_id", "message").agg(
-        F.max_by("role", F.when(F.col("role").isNotNull(), F.col("seq"))).alias("role"),
+        F.first("role").alias("role"),
         F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text"),
     )
 

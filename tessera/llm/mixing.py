@@ -36,8 +36,7 @@ PULL = 0.05
 DOMAINS = ("good", "poor", "toxic")
 # Tokens wanted of each domain for each token of the first one that the corpus holds.
 TARGETS = {"good": 1.0, "poor": 0.08, "toxic": 0.0}
-MARKS = "#*$%&|<>!"
-CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+MARKS = "#*$%&|<>!.,;:?()\""
 
 
 def domain_of_labels(quality: Column, toxic: Column) -> Column:
@@ -46,14 +45,15 @@ def domain_of_labels(quality: Column, toxic: Column) -> Column:
 
 
 def text_words(text: Column) -> Column:
-    """Lower-case words without punctuation, and two words for the shares of marks and capitals."""
+    """Lower-case words without marks, and one more word for the share of marks in the text."""
     text = F.coalesce(text, F.lit(""))
-    spaced = F.translate(text, "\n\t\r", "   ")
-    plain = F.split(F.lower(F.translate(spaced, ".,;:?()\"" + MARKS, "")), " ")
-    length = F.greatest(F.char_length(text), F.lit(1))
-    share = lambda characters: (length - F.char_length(F.translate(text, characters, ""))) / length
-    level = lambda name, value: F.concat(F.lit(name), F.least(F.floor(value * 20), F.lit(10)).cast("string"))
-    return F.concat(plain, F.array(level("#marks", share(MARKS)), level("#capitals", share(CAPITALS))))
+
+    def words(plain: Column) -> Column:
+        length = F.greatest(F.char_length(text), F.lit(1))
+        level = F.least(F.floor((length - F.char_length(plain)) / length * 20), F.lit(10)).cast("string")
+        return F.concat(F.split(F.lower(plain), " "), F.array(F.concat(F.lit("#marks"), level)))
+
+    return once(F.translate(text, "\n\t\r" + MARKS, "   "), words)
 
 
 class DomainModel(NamedTuple):
@@ -73,8 +73,9 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str)
     )
     # The limit bounds the broadcast.
     taught = docs.select(F.col(id_col).alias("__id"), F.col(text_col).alias("__text")).join(F.broadcast(chosen), "__id")
-    taught = taught.select("__domain", F.array_distinct(text_words(F.col("__text"))).alias("words"))
-    words = taught.select("__domain", F.explode("words").alias("word"))
+    taught = taught.select("__domain", text_words(F.col("__text")).alias("words"))
+    # A plain explode would have Spark test the words of all documents before the join.
+    words = taught.select("__domain", F.explode_outer(F.array_distinct("words")).alias("word"))
     held = [F.count_if(F.col("__domain") == d).alias(d) for d in DOMAINS]
     spoken = [F.sum(F.when(F.col("__domain") == d, F.size("words"))).alias(f"{d}_words") for d in DOMAINS]
     counted = taught.agg(*held, *spoken).first()
@@ -116,13 +117,13 @@ def _slots(spark: SparkSession, words: list[str]) -> dict[str, int]:
 
 
 def domain_posteriors(spark: SparkSession, words: Column, model: DomainModel) -> Column:
-    """An array with each domain's posterior probability, given the distinct words of a text."""
+    """An array with each domain's posterior probability, given the words of a text; a known word counts once."""
     slots = _slots(spark, list(model.words))
     table: list[list[float] | None] = [None] * WORD_SLOTS
     for word, slot in slots.items():
         table[slot] = [round(x, 5) for x in model.words[word]]
     weights = F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
-    known = F.filter(words, lambda w: w.isin(list(slots))) if slots else F.filter(words, lambda w: F.lit(False))
+    known = F.array_distinct(F.filter(words, lambda w: w.isin(list(slots)) if slots else F.lit(False)))
     told = F.transform(known, lambda w: F.get(weights, F.pmod(F.xxhash64(w), F.lit(WORD_SLOTS)).cast("int")))
 
     def scored(told: Column) -> Column:
@@ -181,14 +182,14 @@ def weigh_documents(
     def judged(words: Column) -> Column:
         return F.struct(
             F.size(F.array_remove(words, "")).alias("tokens"),
-            once(F.array_distinct(words), lambda w: domain_posteriors(spark, w, model)).alias("domains"),
+            domain_posteriors(spark, words, model).alias("domains"),
         )
 
     docs.select(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"),
         once(text_words(F.col(text_col)), judged).alias("judged"),
     ).select(
-        "row", (F.col("judged.tokens") - 2).cast("long").alias("tokens"),
+        "row", (F.col("judged.tokens") - 1).cast("long").alias("tokens"),
         *[F.col("judged.domains")[i].alias(d) for i, d in enumerate(DOMAINS)],
     ).write.parquet(stored)
     weighed = spark.read.parquet(stored)
