@@ -10,15 +10,21 @@ with work spread over the cluster:
   finishes inside each bucket. Ties share a value, so they never straddle a
   bucket, and a value held by a third of all rows is one row after the
   collapse.
+* ``grouped_running_total`` does the same for positions and running totals
+  inside groups, any of which may be too large for one task.
 * ``global_row_number`` numbers rows 1..n in scan order: per-partition counts
   become offsets, and each row adds its position within its partition.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import job_folder
+
 DEFAULT_BUCKETS = 64
 
 
@@ -91,6 +97,37 @@ def ordered_totals(
     return out
 
 
+def grouped_running_total(
+    df: DataFrame, group: str, order: Sequence[Column], value: Column, total_col: str
+) -> DataFrame:
+    """Add the running total of ``value`` over each group's rows in ``order``.
+
+    A total of ``lit(1)`` is the row's position. Rows are dealt to ranges of
+    (group, order), so a group that holds most rows spreads over many tasks;
+    each range then adds what the group's earlier ranges sum to. Rows with
+    equal order keys are numbered in any order. A NULL group is a group, and
+    NULL values count as nothing.
+    """
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(F.col(group), *order).select(
+        "*", F.coalesce(value, F.lit(0)).alias("__v"), F.spark_partition_id().alias("__range")
+    )
+    # Stored once: a range must hold the same rows for its total and for its positions.
+    folder = job_folder(spark, "ranges")
+    ranged.write.parquet(folder)
+    rows = spark.read.schema(ranged.schema).parquet(folder)
+    # One row per range and group: at most as many as there are ranges and groups.
+    earlier = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(group, "__range").agg(F.sum("__v").alias("__s")).select(
+        F.col(group).alias("__g"), F.col("__range").alias("__r"),
+        F.coalesce(F.sum("__s").over(earlier), F.lit(0)).alias("__before"),
+    )
+    inside = Window.partitionBy(group, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(offsets, F.col(group).eqNullSafe(F.col("__g")) & (F.col("__range") == F.col("__r"))).select(
+        *df.columns, (F.col("__before") + F.sum("__v").over(inside)).alias(total_col)
+    )
+
+
 def global_row_number(df: DataFrame, rn_col: str = "rn") -> DataFrame:
     """Number all rows 1..n in no stated order, without moving them.
 

@@ -8,7 +8,8 @@ per item whatever the order volume.
 
 Ranks that ties share (rank, dense rank, the tied running total) are computed
 over distinct (category, sales) values and joined back; positions that break
-ties by item are per-item windows partitioned by category. Shares
+ties by item are counted in ranges of a category, so a large one spreads over
+many tasks. Shares
 use per-category totals from a grouped aggregate joined back, which avoids
 holding a category in one task. Whole-catalog rank, running total and share
 never use a single-partition window.
@@ -16,10 +17,10 @@ never use a single-partition window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.global_windows import ordered_totals
+from tessera.operators.global_windows import grouped_running_total, ordered_totals
 from tessera.sources import warehouse
 
 
@@ -43,18 +44,26 @@ def _by_sales() -> Window:
     return Window.partitionBy("item_third_cate_cd").orderBy(F.col("sales").desc())
 
 
-def _by_sales_then_item() -> Window:
-    return Window.partitionBy("item_third_cate_cd").orderBy(F.col("sales").desc(), F.col("item_sku_id").asc())
+def _sales_then_item() -> list[Column]:
+    return [F.col("sales").desc(), F.col("item_sku_id").asc()]
 
 
 def category_row_number(spark: SparkSession, folder: str) -> DataFrame:
     """Position 1, 2, 3, ... of each item in its category by sales, ties by item id."""
-    return item_sales(spark, folder).withColumn("rn", F.row_number().over(_by_sales_then_item()))
+    numbered = grouped_running_total(
+        item_sales(spark, folder), "item_third_cate_cd", _sales_then_item(), F.lit(1), "rn"
+    )
+    return numbered.withColumn("rn", F.col("rn").cast("int"))
 
 
 def top_skus_per_category(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
-    """The ``k`` best-selling items of each category (Spark limits each window group)."""
-    return category_row_number(spark, folder).where(F.col("rn") <= k)
+    """The ``k`` best-selling items of each category.
+
+    Spark keeps only ``k`` rows of a category per task before it gathers them,
+    so a large category needs no other way.
+    """
+    order = Window.partitionBy("item_third_cate_cd").orderBy(*_sales_then_item())
+    return item_sales(spark, folder).withColumn("rn", F.row_number().over(order)).where(F.col("rn") <= k)
 
 
 def _category_value_ranks(items: DataFrame) -> DataFrame:
@@ -101,10 +110,8 @@ def category_running_sum_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_running_sum_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Row-by-row running sales (ROWS frame, ties ordered by item id)."""
-    frame = _by_sales_then_item().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return item_sales(spark, folder).select(
-        "item_third_cate_cd", "item_sku_id", "sales", F.sum("sales").over(frame).alias("running_sales")
-    )
+    items = item_sales(spark, folder).select("item_third_cate_cd", "item_sku_id", "sales")
+    return grouped_running_total(items, "item_third_cate_cd", _sales_then_item(), F.col("sales"), "running_sales")
 
 
 def category_share(spark: SparkSession, folder: str) -> DataFrame:

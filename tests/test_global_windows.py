@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.operators.global_windows import global_row_number, ordered_totals
+from tessera.operators.global_windows import global_row_number, grouped_running_total, ordered_totals
 
 
 def _skewed_values(n=3000, seed=5):
@@ -35,6 +35,20 @@ def test_ordered_totals_ascending(spark):
     assert got == {"b": (1, 2), "c": (1, 2), "d": (3, 4), "a": (4, 7)}
 
 
+def test_running_total_of_a_group_that_holds_most_rows(spark):
+    # Made-up sales of a hot, a small and an unnamed group.
+    rows = [("hot" if i % 10 else None if i % 20 else "small", item, v) for i, (item, v) in enumerate(_skewed_values())]
+    df = spark.createDataFrame(rows, "grp string, item string, v long").repartition(5)
+    order = [F.col("v").desc(), F.col("item").asc()]
+    totals = grouped_running_total(df, "grp", order, F.col("v"), "total")
+    got = {r.item: (r.rn, r.total) for r in grouped_running_total(totals, "grp", order, F.lit(1), "rn").collect()}
+    want, seen = {}, {}
+    for grp, item, v in sorted(rows, key=lambda r: (-r[2], r[1])):
+        n, total = seen.get(grp, (0, 0))
+        want[item] = seen[grp] = (n + 1, total + v)
+    assert got == want
+
+
 def test_row_number_over_many_partitions(spark):
     df = spark.range(0, 5000).withColumn("k", F.col("id") % 11).repartition(13, "k")
     numbered = global_row_number(df)
