@@ -51,6 +51,8 @@ def swap_in(spark: SparkSession, table: str, staged: str) -> None:
         spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(table)}")
         raise
     relocate_partitions(spark, table)
+    # Dropping deletes the folders its partitions name, which until now are the new table's.
+    relocate_partitions(spark, old)
     spark.sql(f"DROP TABLE IF EXISTS {quote(old)}")
 
 
