@@ -15,12 +15,13 @@ run time and splits the partitions of a hot visitor otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import epoch_to_day
 from tessera.operators.joins import has_at_most, identity_backfill
 from tessera.session import job_database
+from tessera.sinks.multi_insert import Route, multi_insert
 from tessera.sinks.tables import create_table, overwrite_dynamic_partitions
 from tessera.sources import warehouse
 from tessera.tables.maintenance import drop_partition
@@ -227,6 +228,74 @@ FROM routed
 """
 
 
+def multi_table_insert(
+    spark: SparkSession, folder: str, campaigns: tuple[str, str] = ("autumn_launch", "singles_day"),
+    database: str | None = None,
+) -> DataFrame:
+    """Feed two campaign partitions and a table of billed impressions from one read of the log.
+
+    Unbilled impressions go to the partition of each campaign they match, billed
+    ones to their own table, once each. Both partitions and the billed table are
+    replaced, also when nothing matches; other partitions stay.
+    """
+    database = database or job_database(spark, "multi_table_insert")
+    # A campaign has a rule or two, so the rules become part of the scan's filter.
+    rules = warehouse.campaign_routes(spark, folder).where(F.col("campaign").isin(*campaigns)).collect()
+
+    def matches(campaign: str) -> Column:
+        found = F.lit(False)
+        for r in rules:
+            if r.campaign == campaign:
+                found = found | (
+                    (F.col("advertise_pin") == F.lit(r.advertise_pin)) & (F.col("ad_plan_id") == F.lit(r.ad_plan_id))
+                    & F.col("dt").between(F.lit(r.dt_from), F.lit(r.dt_to))
+                )
+        return found
+
+    converted = {"impress_time": F.col("impress_time").try_cast("int"), "ad_plan_id": F.col("ad_plan_id").cast("string")}
+    source = (
+        warehouse.impressions(spark, folder)
+        .where((F.col("user_id") != "") | (F.col("user_pin") != ""))
+        .where(matches(campaigns[0]) | matches(campaigns[1]))
+        .select(
+            *[converted.get(c, F.col(c)).alias(c) for c in CAMPAIGN_IMPRESSION_COLUMNS],
+            "is_bill", matches(campaigns[0]).alias("in_first"), matches(campaigns[1]).alias("in_second"),
+        )
+    )
+    columns = source.select(*CAMPAIGN_IMPRESSION_COLUMNS)
+    by_campaign, billed = f"{database}.campaign_imp", f"{database}.billed_imp"
+    create_table(spark, by_campaign, columns.withColumn("campaign", F.lit("")).schema, partition_by=["campaign"])
+    create_table(spark, billed, columns.schema)
+    unbilled = F.col("is_bill") != "1"
+    multi_insert(spark, source, [
+        Route(F.col("in_first") & unbilled, by_campaign, CAMPAIGN_IMPRESSION_COLUMNS, {"campaign": campaigns[0]}),
+        Route(F.col("in_second") & unbilled, by_campaign, CAMPAIGN_IMPRESSION_COLUMNS, {"campaign": campaigns[1]}),
+        Route(F.col("is_bill") == "1", billed, CAMPAIGN_IMPRESSION_COLUMNS),
+    ])
+    filled = spark.table(by_campaign).where(F.col("campaign").isin(*campaigns))
+    return filled.select(F.lit("campaign_imp").alias("target"), "*").unionByName(
+        spark.table(billed).select(F.lit("billed_imp").alias("target"), "*", F.lit(None).cast("string").alias("campaign"))
+    )
+
+
+_INSERTED_SQL = """user_pin, user_id, device_id, device_type, mobile_type, imp_id,
+       TRY_CAST(impress_time AS INTEGER) AS impress_time, CAST(ad_plan_id AS VARCHAR) AS ad_plan_id, dt"""
+
+MULTI_TABLE_INSERT_SQL = f"""
+WITH log AS (
+  SELECT *, row_number() OVER () AS line FROM ad_impressions WHERE user_id != '' OR user_pin != ''
+), hits AS (
+  SELECT DISTINCT l.*, r.campaign FROM log l JOIN campaign_routes r
+    ON l.advertise_pin = r.advertise_pin AND l.ad_plan_id = r.ad_plan_id AND l.dt BETWEEN r.dt_from AND r.dt_to
+  WHERE r.campaign IN ('autumn_launch', 'singles_day')
+)
+SELECT 'campaign_imp' AS target, {_INSERTED_SQL}, campaign FROM hits WHERE is_bill != '1'
+UNION ALL
+SELECT 'billed_imp' AS target, {_INSERTED_SQL}, NULL AS campaign
+FROM (SELECT DISTINCT * EXCLUDE (campaign) FROM hits) WHERE is_bill = '1'
+"""
+
+
 def account_order_conversion(
     spark: SparkSession, folder: str, snapshot: str = DEFAULT_SNAPSHOT, window_days: int = 7
 ) -> DataFrame:

@@ -85,6 +85,20 @@ SELECT pin, device_type, device_id, click_id, update_time FROM (
 """
 
 
+def reach_by_device_type(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated visitors who clicked and exact click rows per ad plan and device type.
+
+    Device types are compared without outer spaces and case; blank ones are
+    NULL. The estimate's relative standard deviation is ``rsd``; its sketches
+    are merged across tasks, so visitor ids are not shuffled.
+    """
+    device = F.nullif(F.lower(F.trim("device_type")), F.lit(""))
+    visitor = F.when(F.col("user_id") != "", F.col("user_id"))
+    return warehouse.clicks(spark, folder).groupBy("ad_plan_id", device.alias("device_type")).agg(
+        F.approx_count_distinct(visitor, rsd).alias("reach_est"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def text_to_epoch(
     spark: SparkSession, folder: str, zone: str = LOCAL_ZONE, pattern: str = DEFAULT_PATTERN
 ) -> DataFrame:

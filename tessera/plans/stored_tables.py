@@ -220,6 +220,27 @@ def change_column_retype(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table).select("imp_id", "is_billed", F.lit(failed).cast("bigint").alias("failed_casts"))
 
 
+def move_comment_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Move and comment two columns of the stored click table; describe all columns after it.
+
+    ``filled`` counts a column's values that are not NULL, so it shows that
+    every value stayed under its own name.
+    """
+    table = f"{job_database(spark, 'move_comment_columns')}.clicks"
+    store(warehouse.clicks(spark, folder).select(*CLICK_COLUMNS), table, partition_by=("dt",))
+    maintenance.change_column(spark, table, "click_time", "click_time", LongType(), comment="点击时间", first=True)
+    maintenance.change_column(
+        spark, table, "device_type", "device_type", StringType(), comment="设备类型", after="click_id"
+    )
+    changed = spark.table(table)
+    filled = changed.agg(*[F.count(c).alias(c) for c in changed.columns]).first()
+    rows = [
+        (f.name, i + 1, f.dataType.simpleString(), f.metadata.get("comment"), filled[f.name])
+        for i, f in enumerate(changed.schema.fields)
+    ]
+    return spark.createDataFrame(rows, "col_name string, position int, data_type string, comment string, filled bigint")
+
+
 # --- account profile ---------------------------------------------------------
 
 PROFILE_FLAGS = ("female", "home_living", "mother_baby", "brand_affinity")

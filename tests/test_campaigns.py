@@ -50,6 +50,15 @@ def test_multi_insert_keeps_other_partitions(spark, odd, duck_odd):
     assert_same_rows(out.where("campaign != 'legacy'"), duck_odd, campaigns.CAMPAIGN_MULTI_INSERT_SQL)
 
 
+def test_one_read_feeds_two_partitions_and_a_table(spark, odd, duck_odd):
+    db = job_database(spark, "multi_table_test")
+    assert_same_rows(campaigns.multi_table_insert(spark, odd, database=db), duck_odd, campaigns.MULTI_TABLE_INSERT_SQL)
+    before = spark.table(f"{db}.campaign_imp").count()
+    # Campaigns without rules match nothing: the billed table is emptied, other partitions stay.
+    assert campaigns.multi_table_insert(spark, odd, ("no such", "nor this"), db).count() == 0
+    assert spark.table(f"{db}.campaign_imp").count() == before > 0
+
+
 def test_campaign_without_rows_loses_its_partition(spark, odd):
     table = f"{job_database(spark, 'lost_campaign')}.campaign_impressions"
     first = campaigns.campaign_multi_insert(spark, odd, table)

@@ -96,3 +96,14 @@ def test_distribute_sort_layout(spark, odd):
         assert [r.pos for r in part] == list(range(1, len(part) + 1))
         keys = [(r.advertiser_id, r.ad_plan_id, r.click_time) for r in part]
         assert keys == sorted(keys)
+
+
+def test_reach_by_device_type_is_close(spark, odd, duck_odd):
+    exact = duck_odd.execute("""
+        SELECT ad_plan_id, nullif(lower(trim(device_type, ' ')), '') AS device, count(DISTINCT nullif(user_id, '')), count(*)
+        FROM ad_click_log GROUP BY ALL""").fetchall()
+    got = {(r[0], r[1]): (r[2], r[3]) for r in click_log.reach_by_device_type(spark, odd).collect()}
+    assert len(got) == len(exact)
+    for plan, device, visitors, rows in exact:
+        estimate, counted = got[plan, device]
+        assert counted == rows and abs(estimate - visitors) <= max(0.05 * visitors, 3)

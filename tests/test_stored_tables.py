@@ -91,3 +91,12 @@ def test_columnar_files_are_smaller_than_text(spark, odd):
 def test_unbounded_scan_is_refused(spark, odd):
     with pytest.raises(UnboundedScanError):
         st.partition_range_scan(spark, odd, None, None)
+
+
+def test_moved_columns_keep_their_values(spark, odd):
+    got = st.move_comment_columns(spark, odd).orderBy("position").collect()
+    assert [r.col_name for r in got[:4]] == ["click_time", "click_id", "device_type", "ad_plan_id"]
+    assert {r.col_name: r.comment for r in got if r.comment} == {"click_time": "点击时间", "device_type": "设备类型"}
+    clicks = spark.read.parquet(f"{odd}/ad_click_log.parquet")
+    counts = clicks.agg(*[F.count(c).alias(c) for c in clicks.columns]).first().asDict()
+    assert {r.col_name: r.filled for r in got} == counts
