@@ -29,14 +29,17 @@ KNOWN_WORDS = 1_000
 WORD_SLOTS = 1 << 14
 # Chi-square that a word's spread over the domains must exceed to count as evidence.
 LEAST_SURPRISE = 25.0
+# So many documents at the usual shares are added to those that hold a word, so that a rare one tells little.
+USUAL_DOCUMENTS = 3
 STEPS = 25
 CLOSE_ENOUGH = 1e-3
 PULL = 0.05
 
 DOMAINS = ("good", "poor", "toxic")
 # Tokens wanted of each domain for each token of the first one that the corpus holds.
-TARGETS = {"good": 1.0, "poor": 0.08, "toxic": 0.0}
+TARGETS = {"good": 1.0, "poor": 0.01, "toxic": 0.0}
 MARKS = "#*$%&|<>!.,;:?()\""
+SHAPE_WORDS = 3
 
 
 def domain_of_labels(quality: Column, toxic: Column) -> Column:
@@ -45,13 +48,31 @@ def domain_of_labels(quality: Column, toxic: Column) -> Column:
 
 
 def text_words(text: Column) -> Column:
-    """Lower-case words without marks, and one more word for the share of marks in the text."""
+    """Lower-case words without marks, then ``SHAPE_WORDS`` more that tell the shape of the text.
+
+    These stand for its share of marks, its share of capital letters, and how
+    many of its words differ, at its length.
+    """
     text = F.coalesce(text, F.lit(""))
 
+    def level(part: Column, whole: Column, levels: int, top: int) -> Column:
+        share = part / F.greatest(whole, F.lit(1))
+        return F.least(F.floor(share * levels), F.lit(top)).cast("string")
+
     def words(plain: Column) -> Column:
-        length = F.greatest(F.char_length(text), F.lit(1))
-        level = F.least(F.floor((length - F.char_length(plain)) / length * 20), F.lit(10)).cast("string")
-        return F.concat(F.split(F.lower(plain), " "), F.array(F.concat(F.lit("#marks"), level)))
+        length = F.char_length(plain)
+        marks = level(F.char_length(text) - length, F.char_length(text), 20, 10)
+        capitals = level(length - F.char_length(F.regexp_replace(plain, r"\p{Lu}+", "")), length, 10, 5)
+
+        def with_shape(said: Column) -> Column:
+            variety = level(F.size(F.array_distinct(said)), F.size(said), 5, 5)
+            doublings = F.least(F.floor(F.log2(F.size(said) + 1)), F.lit(9)).cast("string")
+            return F.concat(said, F.array(
+                F.concat(F.lit("#marks"), marks), F.concat(F.lit("#capitals"), capitals),
+                F.concat(F.lit("#variety"), variety, F.lit("of"), doublings),
+            ))
+
+        return once(F.array_remove(F.split(F.lower(plain), " "), ""), with_shape)
 
     return once(F.translate(text, "\n\t\r" + MARKS, "   "), words)
 
@@ -61,11 +82,10 @@ class DomainModel(NamedTuple):
 
     priors: list[float]
     words: dict[str, list[float]]
-    other_words: list[float]
 
 
 def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DomainModel:
-    """Fit the classifier on the words that tell most; all others count as one more word."""
+    """Fit the classifier on the words that tell most; all others tell nothing."""
     domain = domain_of_labels(F.col("quality"), F.col("toxic"))
     chosen = (
         labels.select(F.col("doc_id").alias("__id"), domain.alias("__domain")).where("__domain is not null and __id is not null")
@@ -77,9 +97,7 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str)
     # A plain explode would have Spark test the words of all documents before the join.
     words = taught.select("__domain", F.explode_outer(F.array_distinct("words")).alias("word"))
     held = [F.count_if(F.col("__domain") == d).alias(d) for d in DOMAINS]
-    spoken = [F.sum(F.when(F.col("__domain") == d, F.size("words"))).alias(f"{d}_words") for d in DOMAINS]
-    counted = taught.agg(*held, *spoken).first()
-    sizes, lengths = counted[: len(DOMAINS)], [n or 0 for n in counted[len(DOMAINS) :]]
+    sizes = list(taught.agg(*held).first())
     total = sum(sizes)
     shares = [(n + 1) / (total + len(DOMAINS)) for n in sizes]
     in_docs = reduce(lambda a, b: a + b, [F.col(d) for d in DOMAINS])
@@ -88,19 +106,17 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str)
     )
     told = (
         words.groupBy("word").agg(*held).withColumn("df", in_docs).withColumn("surprise", surprise)
-        .where((F.col("surprise") > LEAST_SURPRISE) & (F.col("word") != ""))
+        .where(F.col("surprise") > LEAST_SURPRISE)
         .orderBy(F.desc("surprise"), "word").limit(KNOWN_WORDS).collect()
     )
-    # Shares of a domain's words, not of its documents: else long texts would look like the domain of longer texts.
-    usual = {r["word"]: r["df"] / sum(lengths) for r in told}
-    shares_of = {
-        r["word"]: [(r[d] + usual[r["word"]]) / (n + 1) for d, n in zip(DOMAINS, lengths)] for r in told
-    }
-    other = [1 - sum(x[i] for x in shares_of.values()) for i in range(len(DOMAINS))]
     return DomainModel(
         [math.log(s) for s in shares],
-        {w: [math.log(x / usual[w]) for x in by_domain] for w, by_domain in shares_of.items()},
-        [math.log(max(x, 1e-9) / max(1 - sum(usual.values()), 1e-9)) for x in other],
+        {
+            r["word"]: [
+                math.log((r[d] / s + USUAL_DOCUMENTS) / (r["df"] + USUAL_DOCUMENTS)) for d, s in zip(DOMAINS, shares)
+            ]
+            for r in told
+        },
     )
 
 
@@ -126,16 +142,14 @@ def domain_posteriors(spark: SparkSession, words: Column, model: DomainModel) ->
     known = F.array_distinct(F.filter(words, lambda w: w.isin(list(slots)) if slots else F.lit(False)))
     told = F.transform(known, lambda w: F.get(weights, F.pmod(F.xxhash64(w), F.lit(WORD_SLOTS)).cast("int")))
 
-    def scored(told: Column) -> Column:
-        others = F.size(words) - F.size(told)
-        start = F.array(*[F.lit(p) + F.lit(o) * others for p, o in zip(model.priors, model.other_words)])
-        return F.aggregate(told, start, lambda total, w: F.zip_with(total, w, lambda a, b: a + b))
+    priors = F.array(*map(F.lit, model.priors))
+    scores = F.aggregate(told, priors, lambda total, w: F.zip_with(total, w, lambda a, b: a + b))
 
     def normal(scores: Column) -> Column:
         parts = F.transform(scores, lambda s: F.exp(s - F.array_max(scores)))
         return once(parts, lambda e: F.transform(e, lambda x: x / F.aggregate(e, F.lit(0.0), lambda a, b: a + b)))
 
-    return once(once(told, scored), normal)
+    return once(scores, normal)
 
 
 def fit_rates(weighed: DataFrame, targets: dict[str, float]) -> Column:
@@ -181,7 +195,7 @@ def weigh_documents(
 
     def judged(words: Column) -> Column:
         return F.struct(
-            F.size(F.array_remove(words, "")).alias("tokens"),
+            (F.size(words) - SHAPE_WORDS).cast("long").alias("tokens"),
             domain_posteriors(spark, words, model).alias("domains"),
         )
 
@@ -189,7 +203,7 @@ def weigh_documents(
         F.struct(*[F.col(f"`{c}`") for c in carry]).alias("row"),
         once(text_words(F.col(text_col)), judged).alias("judged"),
     ).select(
-        "row", (F.col("judged.tokens") - 1).cast("long").alias("tokens"),
+        "row", "judged.tokens",
         *[F.col("judged.domains")[i].alias(d) for i, d in enumerate(DOMAINS)],
     ).write.parquet(stored)
     weighed = spark.read.parquet(stored)

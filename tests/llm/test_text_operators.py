@@ -201,6 +201,16 @@ def test_mixing_gives_up_toxic_documents_only(spark):
     assert kept - {None} == {i for i in range(400) if not toxic[i]}
 
 
+def test_mixing_keeps_clean_documents_of_a_rarer_language(spark):
+    rng = random.Random(2)
+    good = [" ".join(f"{'xy'[i % 6 == 0]}{rng.randint(0, 3000)}" for _ in range(rng.randint(60, 900))) for i in range(400)]
+    junk = [" ".join(f"x{rng.randint(0, 3000)}###" for _ in range(100)).upper() for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(good + junk)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 400), 0) for i in range(0, 460, 2)], "doc_id long, quality int, toxic int")
+    kept = Counter(r.doc_id for r in mixing.mix_documents(docs, labels).collect())
+    assert kept == Counter(range(400))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert suffix_dedup.cut_documents(none).count() == 0
