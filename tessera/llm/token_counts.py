@@ -9,10 +9,12 @@ all pieces that end at each position in one pass over the word.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain, pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ SPACE = "▁"
 # An unknown character scores this much less than the vocabulary's worst piece.
 UNKNOWN_PENALTY = 10.0
 CACHED_WORDS = 600_000
+TEXTS_AT_ONCE = 2_000
+CHARACTERS_AT_ONCE = 300_000
 
 
 class PieceCounter:
@@ -43,53 +47,79 @@ class PieceCounter:
     @cached_property
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
-        for piece, score in self.pieces:
-            found.add_word(piece, (len(piece), score))
+        for at, (piece, _) in enumerate(self.pieces):
+            found.add_word(piece, at)
         found.make_automaton()
         return found
 
     @cached_property
-    def unknown(self) -> float:
-        return min(score for _, score in self.pieces) - UNKNOWN_PENALTY
-
-    def count_word(self, word: str) -> int:
-        ends: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, piece in self.automaton.iter(word):
-            ends[end].append(piece)
-        best, count, unknown_end = [0.0], [0], [False]
-        for at, matches in enumerate(ends):
-            top, pieces, strange, single = None, 0, False, False
-            # Matches come longest first, so a later one must be better to win.
-            for length, score in matches:
-                single = single or length == 1
-                total = best[at + 1 - length] + score
-                if top is None or total > top:
-                    top, pieces = total, count[at + 1 - length] + 1
-            if not single:
-                total = best[at] + self.unknown
-                if top is None or total > top:
-                    top, strange = total, True
-                    size = len(word[at].encode()) if self.byte_fallback else not unknown_end[at]
-                    pieces = count[at] + size
-            best.append(top)
-            count.append(pieces)
-            unknown_end.append(strange)
-        return count[-1]
-
-    def count(self, text: str) -> int:
-        if not text:
-            return 0
-        text = text.replace(SPACE, " ")
-        words = text.removeprefix(" ").split(" ")
-        known = self.known
-        try:
-            return sum(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for word in set(words) - known.keys():
-                known[word] = self.count_word(SPACE + word)
-            return sum(map(known.__getitem__, words))
+    def lengths(self) -> np.ndarray:
+        return np.array([len(piece) for piece, _ in self.pieces] + [1])
+
+    @cached_property
+    def scores(self) -> np.ndarray:
+        """The score of each piece, then that of an unknown character."""
+        scores = [score for _, score in self.pieces]
+        return np.array(scores + [min(scores) - UNKNOWN_PENALTY])
+
+    def count_words(self, words: list[str]) -> list[int]:
+        """Pieces of each word, all words at once: step n settles the n-th character of every word."""
+        text = "".join(f" {SPACE}{word}" for word in words)
+        sizes = np.array([len(word) + 2 for word in words])
+        starts = np.cumsum(sizes) - sizes
+        ends, piece = np.fromiter(chain.from_iterable(self.automaton.iter(text)), np.int64).reshape(-1, 2).T
+        strange = np.ones(len(text), bool)
+        strange[starts] = False
+        strange[ends[self.lengths[piece] == 1]] = False
+        unknown = np.flatnonzero(strange)
+        ends = np.concatenate([ends, unknown])
+        piece = np.concatenate([piece, np.full(len(unknown), len(self.pieces))])
+        step = ends - np.repeat(starts, sizes)[ends]
+        # Of the pieces that end at one character the longest comes first, an unknown character last.
+        order = np.lexsort((piece == len(self.pieces), -self.lengths[piece], ends, step))
+        ends, piece, step = ends[order], piece[order], step[order]
+        before, gains = ends - self.lengths[piece], self.scores[piece]
+        best, count, unknown_end = np.zeros(len(text)), np.zeros(len(text), np.int64), np.zeros(len(text), bool)
+        edges = np.searchsorted(step, np.arange(1, sizes.max() + 1))
+        for low, high in pairwise(edges.tolist()):
+            end, start = ends[low:high], before[low:high]
+            total = best[start] + gains[low:high]
+            first = np.flatnonzero(np.diff(end, prepend=-1))
+            top = np.maximum.reduceat(total, first)
+            winners = np.flatnonzero(total == np.repeat(top, np.diff(first, append=len(end))))
+            winners = winners[np.diff(end[winners], prepend=-1) != 0]
+            end, start, is_unknown = end[winners], start[winners], piece[low:high][winners] == len(self.pieces)
+            added = np.ones(len(end), np.int64)
+            for i in np.flatnonzero(is_unknown):
+                added[i] = len(text[end[i]].encode()) if self.byte_fallback else not unknown_end[start[i]]
+            best[end], count[end], unknown_end[end] = top, count[start] + added, is_unknown
+        return count[starts + sizes - 1].tolist()
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Count words not met before, those of similar length together."""
+        group, size = [], 0
+        for word in sorted(words, key=len):
+            group.append(word)
+            size += len(word) + 2
+            if size > CHARACTERS_AT_ONCE:
+                self.known.update(zip(group, self.count_words(group)))
+                group, size = [], 0
+        if group:
+            self.known.update(zip(group, self.count_words(group)))
+
+    def count(self, texts: list[str | None]) -> list[int]:
+        """Pieces of each text."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new: set[str] = set()
+        for text in texts:
+            new.update(_words(text))
+        self.learn(new - self.known.keys())
+        return [sum(map(self.known.__getitem__, _words(text))) for text in texts]
+
+
+def _words(text: str | None) -> list[str]:
+    return text.replace(SPACE, " ").removeprefix(" ").split(" ") if text else []
 
 
 def count_tokens(
@@ -101,8 +131,10 @@ def count_tokens(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = [counter.count(t or "") for t in batch["text"].to_pylist()]
-            yield pa.record_batch({"id": batch["id"], "n_tokens": pa.array(counts, pa.int64())})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                counts = counter.count(part["text"].to_pylist())
+                yield pa.record_batch({"id": part["id"], "n_tokens": pa.array(counts, pa.int64())})
 
     kind = dict(docs.dtypes)[id_col]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
