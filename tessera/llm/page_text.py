@@ -21,6 +21,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
@@ -30,11 +31,11 @@ from pyspark.sql import functions as F
 from tessera.llm.textbytes import MULTIPLIER
 from tessera.sources import warehouse
 
-# Elements that never hold article text.
-ASIDE_TAGS = {
-    "head", "nav", "footer", "aside", "form", "script", "style", "noscript", "template", "svg", "iframe", "button",
-    "select", "textarea", "dialog", "menu",
+# Elements that never hold article text, whatever their size.
+SILENT_TAGS = {
+    "head", "script", "style", "noscript", "template", "svg", "iframe", "button", "select", "textarea",
 }
+ASIDE_TAGS = SILENT_TAGS | {"nav", "footer", "aside", "form", "dialog", "menu"}
 # Words of a class, id or role that name such a part.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
@@ -47,6 +48,8 @@ INLINE_TAGS = {
 }
 EMPTY_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ARTICLE_TAGS = {"article", "main"}
+# Their names tell what a page has besides them, such as "has-sidebar".
+FRAME_TAGS = ARTICLE_TAGS | {"html", "body"}
 MOST = 0.5
 
 PIECES = re.compile(
@@ -57,31 +60,64 @@ PIECES = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 
 
-def slots(page: str) -> Iterator[tuple[str, tuple[str, ...], bool, str]]:
-    """Walk through a page: (event, names of the open elements, whether they are aside, text)."""
-    opened: list[tuple[str, str, bool]] = []
+@dataclass(slots=True)
+class Element:
+    """An open tag of a page, with its parent's place and the text in it, outside links and within them."""
+
+    parent: int
+    tag: str
+    name: str
+    aside: bool = False
+    said: int = 0
+    linked: int = 0
+
+
+def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
+    """The elements of a page, parents first, and its text in order as (place of the element, text).
+
+    The first element stands for the page. Tags that part words give a space.
+    An element that its tag or names call an aside is one with all that is in
+    it, unless it holds most of the page's text: then a menu or comments merely
+    gave a name to the frame around the article. Links don't count for that.
+    """
+    elements, pieces = [Element(0, "", "")], []
+    # Places of the open elements, and how many were open when the current link began.
+    opened, link = [0], 0
     for m in PIECES.finditer(page):
-        aside = bool(opened) and opened[-1][2]
-        if m["text"] is not None:
-            yield "text", opened, aside, m["text"]
+        text = m["text"]
+        if text is not None:
+            pieces.append((opened[-1], text))
+            if link:
+                elements[opened[-1]].linked += len(text.strip())
+            else:
+                elements[opened[-1]].said += len(text.strip())
             continue
         tag = (m["tag"] or "").lower()
-        if not tag:
+        if tag == "a":
+            link = 0 if m["end"] else len(opened)
+        if not tag or tag in INLINE_TAGS:
             continue
-        if tag not in INLINE_TAGS:
-            yield "break", opened, aside, ""
+        pieces.append((opened[-1], " "))
         if m["end"]:
-            at = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] == tag), None)
+            at = next((i for i in range(len(opened) - 1, 0, -1) if elements[opened[i]].tag == tag), None)
             if at is not None:
                 del opened[at:]
-        elif tag not in EMPTY_TAGS and tag not in INLINE_TAGS and tag not in ("p", "li") and not m["rest"].endswith("/"):
+                link = link if link <= at else 0
+        elif tag not in EMPTY_TAGS and tag not in ("p", "li") and not m["rest"].endswith("/"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(m["rest"])).lower()
-            words = set(re.split(r"[^a-z]+", named))
-            in_article = any(o[0] in ARTICLE_TAGS for o in opened)
-            aside = aside or tag in ASIDE_TAGS or (tag == "header" and not in_article) or bool(words & ASIDE_WORDS)
-            name = f"{tag} {re.sub(r'[0-9]+', '0', named)}".strip()
-            opened.append((tag, name, aside))
-            yield "open", opened, aside, ""
+            aside = tag in ASIDE_TAGS or (tag == "header" and not any(elements[i].tag in ARTICLE_TAGS for i in opened))
+            if not aside and tag not in FRAME_TAGS:
+                aside = not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+            elements.append(Element(opened[-1], tag, f"{tag} {re.sub(r'[0-9]+', '0', named)}".strip(), aside))
+            opened.append(len(elements) - 1)
+
+    held = [0 if e.tag in SILENT_TAGS else e.said for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        if elements[i].tag not in SILENT_TAGS:
+            held[elements[i].parent] += held[i]
+    for e, size in zip(elements[1:], held[1:]):
+        e.aside = elements[e.parent].aside or (e.aside and size <= MOST * held[0])
+    return elements, pieces
 
 
 def count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,16 +126,16 @@ def count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0, 0])
         for host, mark, page in zip(*(c.to_pylist() for c in batch.columns)):
             seen: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-            for event, opened, aside, text in slots(page):
-                if event == "open" and not aside:
-                    seen[opened[-1][1]][0] += 1
-                    seen[opened[-1][1]][2] = len(opened)
-                elif event == "text" and not aside:
-                    size = len(text.strip())
-                    for _, name, _ in opened:
-                        seen[name][1] += size
-                    seen[""][1] += size
-            seen[""][0] = 1
+            elements, _ = read_page(page)
+            sizes, depths = [0 if e.aside else e.said + e.linked for e in elements], [0] * len(elements)
+            for i in range(len(elements) - 1, 0, -1):
+                sizes[elements[i].parent] += sizes[i]
+            for i, e in enumerate(elements):
+                depths[i] = depths[e.parent] + (i > 0)
+                if not e.aside:
+                    seen[e.name][0] += 1
+                    seen[e.name][1] += sizes[i]
+                    seen[e.name][2] = depths[i]
             for name, (count, size, depth) in seen.items():
                 row = found[host, name]
                 row[0] += 1
@@ -130,15 +166,13 @@ def choose_slot(tags: pd.DataFrame) -> pd.DataFrame:
 
 def slot_text(page: str, slot: str) -> str:
     """The text of a page's slot without markup and asides; of the whole page if it lacks the slot."""
-    inside, everything = [], []
-    for event, opened, aside, text in slots(page):
-        if aside:
-            continue
-        piece = text if event == "text" else " " if event == "break" else ""
-        everything.append(piece)
-        if slot and any(name == slot for _, name, _ in opened):
-            inside.append(piece)
-    parts = inside or everything
+    elements, pieces = read_page(page)
+    chosen = [False] * len(elements)
+    for i, e in enumerate(elements):
+        chosen[i] = chosen[e.parent] or (slot != "" and e.name == slot)
+    everything = [(i, text) for i, text in pieces if not elements[i].aside]
+    inside = [text for i, text in everything if chosen[i]]
+    parts = inside or [text for _, text in everything]
     return " ".join(html.unescape("".join(parts)).split())
 
 

@@ -181,6 +181,19 @@ def test_page_text(spark):
     assert texts == {i: f"A & {i} one two bold {i}" for i in range(6)} | {7: "", 8: "plain <3 text"}
 
 
+@pytest.mark.parametrize("page", [
+    '<html class="no-ads"><body class="has-sidebar"><div class="menu"><a href="/">Home</a></div><h1>Rain</h1><p>{0} fell all day</body>',
+    '<body><article class="post comments-open"><h1>Rain</h1><p>{0} fell all day</article><div class="comments">no</div></body>',
+    '<body><main id="social"><h1>Rain</h1><p>{0} fell all day</main><div class="share">Tell</div></body>',
+    '<body><div class="content social-science"><h1>Rain</h1><p>{0} fell all day</div><div class="promo">Buy</div></body>',
+    '<body><form id="page"><h1>Rain</h1><p>{0} fell all day</form><nav><a href="/">A long menu of many links</a></nav></body>',
+])
+def test_page_text_in_frames_named_after_asides(spark, page):
+    pages = [(i, f"http://h.example/{i}", page.format(i)) for i in range(4)]
+    got = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.row.page_id: r.text for r in got.collect()} == {i: f"Rain {i} fell all day" for i in range(4)}
+
+
 def test_token_counts_match_a_unigram_tokenizer(docs, rows):
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], unk_id=0, byte_fallback=False))
