@@ -1,24 +1,28 @@
 """Extract the main text of web pages by deducing each site's template.
 
-Pages of one host are filled into a common template, so the template's tags
-occur equally often on each of them. The search for it works on markup only:
+Pages of one host are filled into a common template, so the template's tokens
+occur equally often on each of them:
 
-1. Each page counts its tags (with their class and id). A tag's counts over all
+1. Each page counts its tokens: tags with their class and id, and pieces of text
+   between tags, told apart by the tags around them. A token's counts over all
    pages of its host are its occurrence vector, kept as a sum of hashes, which
    adds up across the cluster whatever the number of pages.
-2. Tags of a host that share an occurrence vector form an equivalence class. A
-   class is valid if its tags stand once on most pages: those are template tags,
-   and what stands between them is a slot.
-3. Slots nest. Leaving out those that a page reserves for menus, adverts and
-   the like, the innermost slot that still holds most of the text is where the
-   host puts its articles.
-4. That slot is cut out of every page and its markup taken away.
+2. Tokens of a host that share an occurrence vector form an equivalence class. A
+   class is valid if it has a tag and its tokens stand once on most pages. The
+   valid classes, nested as their tags are, make up the template.
+3. What stands between the template's tokens are slots. Article slots are those
+   in the host's article or main tag, or all of them if it has none, without
+   menus, adverts and the like and without lists of links.
+4. A page's main text is what it has in its article slots. Text of the template
+   itself is left out.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -51,6 +55,11 @@ ARTICLE_TAGS = {"article", "main"}
 # Their names tell what a page has besides them, such as "has-sidebar".
 FRAME_TAGS = ARTICLE_TAGS | {"html", "body"}
 MOST = 0.5
+# Pages that must share a text before it can be the template's, and links that make a list.
+LEAST_PAGES = 3
+LEAST_LINKS = 3
+# Kinds of tokens.
+PAGE, TAG, ARTICLE, TEXT = range(4)
 
 PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|textarea|noscript)\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -62,14 +71,20 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 
 @dataclass(slots=True)
 class Element:
-    """An open tag of a page, with its parent's place and the text in it, outside links and within them."""
+    """An open tag of a page.
+
+    ``path`` stands for the tags around its content; ``said`` and ``linked``
+    are the sizes of the text right in it, outside links and within them.
+    """
 
     parent: int
     tag: str
     name: str
+    path: int = 0
     aside: bool = False
     said: int = 0
     linked: int = 0
+    links: int = 0
 
 
 def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
@@ -95,6 +110,7 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         tag = (m["tag"] or "").lower()
         if tag == "a":
             link = 0 if m["end"] else len(opened)
+            elements[opened[-1]].links += link > 0
         if not tag or tag in INLINE_TAGS:
             continue
         pieces.append((opened[-1], " "))
@@ -108,7 +124,10 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             aside = tag in ASIDE_TAGS or (tag == "header" and not any(elements[i].tag in ARTICLE_TAGS for i in opened))
             if not aside and tag not in FRAME_TAGS:
                 aside = not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
-            elements.append(Element(opened[-1], tag, f"{tag} {re.sub(r'[0-9]+', '0', named)}".strip(), aside))
+            # Frames often name the page's topics, which differ.
+            name = tag if tag in FRAME_TAGS else f"{tag} {re.sub(r'[0-9]+', '0', named)}"
+            path = zlib.crc32(f"/{tag}".encode("utf-8", "replace"), elements[opened[-1]].path)
+            elements.append(Element(opened[-1], tag, name, path, aside))
             opened.append(len(elements) - 1)
 
     held = [0 if e.tag in SILENT_TAGS else e.said for e in elements]
@@ -120,65 +139,97 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     return elements, pieces
 
 
-def count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each host and tag: pages, pages that have it once, a hash of its counts, and the text in it."""
+def token_of(path: int, said: str) -> int:
+    digest = hashlib.blake2b(f"{path} {said}".encode("utf-8", "replace"), digest_size=8)
+    return int.from_bytes(digest.digest(), "little", signed=True)
+
+
+def tag_token(elements: list[Element], e: Element) -> int:
+    return token_of(elements[e.parent].path, f"<{e.name}>")
+
+
+def text_token(e: Element, text: str) -> int | None:
+    """The token of a piece of text; None for white space and for titles, which are the article's even if they recur."""
+    text = text.strip()
+    return token_of(e.path, text) if text and e.tag != "h1" else None
+
+
+def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each host and token: pages that have it once, a hash of its counts, and the text in it."""
+    names = ["host", "token", "kind", "depth", "once", "vector", "size", "listed"]
     for batch in batches:
-        found: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0, 0])
+        found: dict[tuple[str, int, int, int], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         for host, mark, page in zip(*(c.to_pylist() for c in batch.columns)):
-            seen: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
-            elements, _ = read_page(page)
-            sizes, depths = [0 if e.aside else e.said + e.linked for e in elements], [0] * len(elements)
+            seen: dict[tuple[int, int, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+            elements, pieces = read_page(page)
+            held = [(0, 0, 0) if e.aside else (e.said + e.linked, e.linked, e.links) for e in elements]
+            depths = [0] * len(elements)
             for i in range(len(elements) - 1, 0, -1):
-                sizes[elements[i].parent] += sizes[i]
+                up = elements[i].parent
+                held[up] = tuple(a + b for a, b in zip(held[up], held[i]))
             for i, e in enumerate(elements):
                 depths[i] = depths[e.parent] + (i > 0)
                 if not e.aside:
-                    seen[e.name][0] += 1
-                    seen[e.name][1] += sizes[i]
-                    seen[e.name][2] = depths[i]
-            for name, (count, size, depth) in seen.items():
-                row = found[host, name]
-                row[0] += 1
-                row[1] += count == 1
-                row[2] = (row[2] + (mark ^ count * MULTIPLIER) * MULTIPLIER) % (1 << 61)
-                row[3] += size
-                row[4] += depth
-        names = ["host", "tag", "pages", "once", "vector", "size", "depth"]
-        yield pa.record_batch([pa.array(c) for c in zip(*(k + tuple(v) for k, v in found.items()))], names) if found else (
-            pa.record_batch([pa.array([], pa.string() if i < 2 else pa.int64()) for i in range(7)], names)
-        )
-
-
-def choose_slot(tags: pd.DataFrame) -> pd.DataFrame:
-    """The innermost template slot of a host that holds most of its text; '' for the whole page."""
-    whole = tags[tags["tag"] == ""].iloc[0]
-    classes = tags[tags["tag"] != ""].groupby("vector")
-    template = [c for _, c in classes if (c["once"] >= MOST * whole["pages"]).all()]
-    chosen = ""
-    if template:
-        held = pd.concat(template)
-        held = held[held["size"] >= MOST * whole["size"]].assign(level=lambda t: t["depth"] / t["pages"])
-        own = held[held["tag"].str.split().str[0].isin(ARTICLE_TAGS)]
-        held = (own if len(own) else held).sort_values(["level", "tag"])
-        chosen = held["tag"].iloc[-1] if len(held) else ""
-    return pd.DataFrame({"host": [whole["host"]], "slot": [chosen]})
-
-
-def slot_text(page: str, slot: str) -> str:
-    """The text of a page's slot without markup and asides; of the whole page if it lacks the slot."""
+                    kind = PAGE if i == 0 else ARTICLE if e.tag in ARTICLE_TAGS else TAG
+                    row = seen[tag_token(elements, e) if i else 0, kind, depths[i]]
+                    row[0] += 1
+                    row[1] += held[i][0]
+                    row[2] += held[i][1] if held[i][2] >= LEAST_LINKS else 0
+            for i, text in pieces:
+                token = None if elements[i].aside else text_token(elements[i], text)
+                if token is not None:
+                    row = seen[token, TEXT, 0]
+                    row[0] += 1
+                    row[1] += len(text.strip())
+            for token, (count, size, listed) in seen.items():
+                row = found[host, *token]
+                row[0] += count == 1
+                row[1] = (row[1] + (mark ^ count * MULTIPLIER) * MULTIPLIER) % (1 << 61)
+                row[2] += size
+                row[3] += listed
+        columns = zip(*(k + tuple(v) for k, v in found.items())) if found else [[] for _ in names]
+        yield pa.record_batch([pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], names)
+
+
+def choose_template(tokens: pd.DataFrame) -> pd.DataFrame:
+    """From the tokens that stand once on most pages of a host: its article tag, if any, and the tokens to leave out."""
+    whole = tokens[tokens["kind"] == PAGE].iloc[0]
+    tags, texts = tokens[tokens["kind"] != TEXT], tokens[tokens["kind"] == TEXT]
+    articles = tags[(tags["kind"] == ARTICLE) & (tags["size"] >= MOST * whole["size"])].sort_values(["depth", "token"])
+    article = int(articles["token"].iloc[0]) if len(articles) else None
+    left_out = []
+    texts = texts[texts["vector"].isin(tags["vector"])]
+    # Pages that share most of their text are copies of one article.
+    if texts["size"].sum() < MOST * whole["size"]:
+        left_out += texts["token"].tolist()
+    if article is None:
+        lists = tags[(tags["kind"] == TAG) & (tags["listed"] > MOST * tags["size"]) & (tags["size"] <= MOST * whole["size"])]
+        left_out += lists["token"].tolist()
+    return pd.DataFrame({"host": [whole["host"]], "article": pd.array([article], "Int64"), "left_out": [left_out]})
+
+
+def slot_text(page: str, article: int | None, left_out: set[int]) -> str:
+    """The text of a page's article slots without markup; of all its slots if it has nothing in the host's article tag."""
     elements, pieces = read_page(page)
-    chosen = [False] * len(elements)
-    for i, e in enumerate(elements):
-        chosen[i] = chosen[e.parent] or (slot != "" and e.name == slot)
-    everything = [(i, text) for i, text in pieces if not elements[i].aside]
-    inside = [text for i, text in everything if chosen[i]]
-    parts = inside or [text for _, text in everything]
+    inside, without = [False] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        token = tag_token(elements, e) if left_out or article is not None else None
+        inside[i] = inside[e.parent] or (article is not None and token == article)
+        without[i] = without[e.parent] or e.aside or token in left_out
+    kept = [
+        (i, text) for i, text in pieces
+        if not without[i] and not (left_out and text_token(elements[i], text) in left_out)
+    ]
+    parts = [text for i, text in kept if inside[i]]
+    if not any(map(str.strip, parts)):
+        parts = [text for _, text in kept]
     return " ".join(html.unescape("".join(parts)).split())
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [slot_text(page, slot or "") for page, slot in zip(batch["page"].to_pylist(), batch["slot"].to_pylist())]
+        columns = (batch[c].to_pylist() for c in ("page", "article", "left_out"))
+        texts = [slot_text(page, article, set(left_out or ())) for page, article, left_out in zip(*columns)]
         yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
 
 
@@ -192,25 +243,27 @@ def extract_main_text(pages: DataFrame, *, url_col: str = "url", html_col: str =
     Returns ``row`` (a struct of all columns but the html) and ``text``: the
     blocks of the article in page order, joined by one space, with character
     references decoded and white space as single spaces. It is empty for a null
-    html and for pages without text. Pages without a usable url count as one host.
+    html and for pages without text of their own. Pages without a usable url count as one host.
     """
     page = F.coalesce(F.col(html_col), F.lit(""))
     others = [F.col(f"`{c}`") for c in pages.columns if c != html_col]
     hosted = pages.select(host_of(F.col(url_col)).alias("host"), page.alias("page"), F.struct(*others).alias("row"))
     mark = F.shiftrightunsigned(F.xxhash64("row"), 4)
     counted = hosted.select("host", mark.alias("mark"), "page").mapInArrow(
-        count_tags, "host string, tag string, pages long, once long, vector long, size long, depth long"
-    ).groupBy("host", "tag").agg(
-        *[F.sum(c).alias(c) for c in ("pages", "once", "size", "depth")],
+        count_tokens, "host string, token long, kind long, depth long, once long, vector long, size long, listed long"
+    ).groupBy("host", "token", "kind", "depth").agg(
+        *[F.sum(c).alias(c) for c in ("once", "size", "listed")],
         # Sums of vectors wrap around; a decimal keeps them whole.
         F.pmod(F.sum(F.col("vector").cast("decimal(20,0)")), F.lit(1 << 61)).cast("long").alias("vector"),
-    )
-    # Only tags on most pages can belong to the template, and a page has few of those.
-    pages_of = counted.where("tag = ''").select("host", F.col("pages").alias("all_pages"))
+    ).where((F.col("kind") != TEXT) | (F.col("once") >= LEAST_PAGES))
+    # Only tokens on most pages can belong to the template, and a page has few of those.
+    pages_of = hosted.groupBy("host").agg(F.count("*").alias("all_pages"))
     common = counted.join(pages_of, "host").where(F.col("once") >= MOST * F.col("all_pages")).drop("all_pages")
-    template = common.groupBy("host").applyInPandas(choose_slot, "host string, slot string")
+    template = common.groupBy("host").applyInPandas(choose_template, "host string, article long, left_out array<long>")
     row = hosted.schema["row"].dataType.simpleString()
-    return hosted.join(template, "host", "left").select("row", "page", "slot").mapInArrow(_extract, f"row {row}, text string")
+    return hosted.join(template, "host", "left").select("row", "page", "article", "left_out").mapInArrow(
+        _extract, f"row {row}, text string"
+    )
 
 
 def main_text_report(spark: SparkSession, folder: str) -> DataFrame:

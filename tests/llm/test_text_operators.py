@@ -194,6 +194,20 @@ def test_page_text_in_frames_named_after_asides(spark, page):
     assert {r.row.page_id: r.text for r in got.collect()} == {i: f"Rain {i} fell all day" for i in range(4)}
 
 
+def test_page_text_keeps_all_slots_and_leaves_out_the_template(spark):
+    page = (
+        '<body><div class="top">Our paper</div><div class="post"><h1>Title {0}</h1><div class="lead">Lead {0}</div>'
+        '<div class="body"><p>Body {0} {1}<p>{2}</div><div class="end">Tell your friends</div></div>'
+        '<div class="more"><a>Story {0}1</a><a>Story {0}2</a><a>Story {0}3</a></div></body>'
+    )
+    # A sentence that most articles share belongs to them, for no tag comes and goes with it.
+    last = lambda i: "All rights won" if i < 4 else f"End {i}"
+    pages = [(i, f"http://h.example/{i}", page.format(i, "word " * 40, last(i))) for i in range(6)]
+    got = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    want = {i: f"Title {i} Lead {i} Body {i} {'word ' * 40}{last(i)}" for i in range(6)}
+    assert {r.row.page_id: r.text for r in got.collect()} == want
+
+
 def test_token_counts_match_a_unigram_tokenizer(docs, rows):
     pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     exact = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], unk_id=0, byte_fallback=False))
