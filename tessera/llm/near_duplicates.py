@@ -254,9 +254,10 @@ def link_near_duplicates(
     """Classes of documents linked by a Jaccard similarity of at least ``threshold``.
 
     Returns one row per input row: ``id_col``, ``text_key`` (equal for equal
-    texts), ``class_id`` (the smallest id in its class) and ``n_links`` (other
+    texts), ``label`` (equal within a class and nowhere else, whatever the
+    ids), ``class_id`` (the smallest id in its class) and ``n_links`` (other
     rows at least that similar, copies included). Texts without words, and null
-    texts, have no links and are each a class of their own. A similar pair
+    texts, have no links and no label and are each a class of their own. A similar pair
     escapes the search with a probability below 0.0001.
     """
     spark = docs.sparkSession
@@ -328,10 +329,10 @@ def link_near_duplicates(
         (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
     )
     firsts = known.groupBy("label").agg(F.min("id").alias("class_id"))
-    classes = known.join(firsts, "label").select("node", "class_id", "n_links")
+    classes = known.join(firsts, "label").select("node", "label", "class_id", "n_links")
     spoken = F.when(F.col("codes").isNotNull(), F.col("node"))
     return signed.select("id", F.col("node").alias("text_key"), spoken.alias("node")).join(classes, "node", "left").select(
-        F.col("id").alias(id_col), "text_key", F.coalesce("class_id", "id").alias("class_id"),
+        F.col("id").alias(id_col), "text_key", "label", F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
@@ -343,10 +344,12 @@ def keep_one_per_class(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     one stays. Documents without words all stay.
     """
     classes = link_near_duplicates(docs, id_col=id_col, text_col=text_col, **options).select(
-        F.col(id_col).cast("long").alias("of"), F.col("text_key").alias("key"), "class_id", "n_links"
+        F.col(id_col).cast("long").alias("of"), F.col("text_key").alias("key"), "label", "n_links"
     )
-    first = classes.where((F.col("n_links") > 0) & F.col("of").eqNullSafe(F.col("class_id"))).groupBy("of").agg(
-        F.min("key").alias("key"), F.lit(False).alias("lone")
+    # Null ids come last.
+    place = F.struct(F.col("of").isNull().alias("unknown"), "of", "key")
+    first = classes.where("n_links > 0").groupBy("label").agg(F.min(place).alias("first")).select(
+        "first.of", "first.key", F.lit(False).alias("lone")
     )
     lone = classes.where("n_links = 0").select("of", "key", F.lit(True).alias("lone")).distinct()
     rows = docs.select(
@@ -360,4 +363,4 @@ def keep_one_per_class(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near-duplicates and its number of links."""
-    return link_near_duplicates(warehouse.table(spark, folder, "documents")).drop("text_key")
+    return link_near_duplicates(warehouse.table(spark, folder, "documents")).drop("text_key", "label")

@@ -97,6 +97,16 @@ def test_near_duplicates(docs, rows):
     assert sum("changed" in (t or "") for t in left) == 1 and left.count(rows[3][1]) == 1
 
 
+def test_one_of_each_class_stays_when_ids_are_null_or_shared(spark):
+    say = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, say(name)) for name in "abc" for _ in range(2)] + [(None, say("c") + " more")]
+    # One id on two texts, and it is the smallest of both classes.
+    rows += [(1, say("d")), (2, say("d")), (1, say("e")), (3, say("e") + " more"), (None, say("e"))]
+    kept = near_duplicates.keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(r.text[0] for r in kept) == Counter("abcde")
+    assert {r.doc_id for r in kept if r.text[0] in "de"} == {1}
+
+
 def test_quality_measures(docs, rows):
     want = Counter()
     for i, t, *_ in rows:
