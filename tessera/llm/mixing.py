@@ -33,7 +33,8 @@ LEAST_SURPRISE = 25.0
 USUAL_DOCUMENTS = 3
 STEPS = 25
 CLOSE_ENOUGH = 1e-3
-PULL = 0.05
+# Posterior from which on a document counts for one domain alone.
+CLEAR = 0.9
 
 DOMAINS = ("good", "poor", "toxic")
 # Tokens wanted of each domain for each token of the first one that the corpus holds.
@@ -152,20 +153,30 @@ def domain_posteriors(spark: SparkSession, words: Column, model: DomainModel) ->
     return once(scores, normal)
 
 
-def fit_rates(weighed: DataFrame, targets: dict[str, float]) -> Column:
+def fit_rates(weighed: DataFrame, targets: dict[str, float], usual: float) -> Column:
     """The rate of each row of ``weighed`` (``tokens`` and a posterior per domain), as an expression.
 
     Rates start at 1. Each step moves them against the gradient of the squared
     distance between domain totals and targets, scaled by the domain's size,
-    and lifts negative ones to 0. A weak pull towards 1 settles the rates that
-    the targets leave open, so documents that hardly belong to an unwanted
-    domain aren't given up for its last tokens.
+    and lifts negative ones to 0. Documents that clearly belong to one domain
+    count for it alone, so good ones aren't given up for the last tokens of an
+    unwanted domain. Clearly good are also those that nothing speaks against:
+    their posterior is no less than ``usual``, the prior of good ones. They keep
+    a rate of 1 at least, unless fewer good tokens are wanted than there are.
     """
+    # Posteriors of documents without evidence differ from the prior by rounding.
+    good = F.col(DOMAINS[0]) >= min(CLEAR, 0.999 * usual)
+    surest = F.greatest(*map(F.col, DOMAINS))
+    parts = [
+        F.when(good, float(d == DOMAINS[0])).when(surest < CLEAR, F.col(d)).otherwise((F.col(d) >= CLEAR).cast("double"))
+        for d in DOMAINS
+    ]
+    least = F.when(good, min(1.0, targets[DOMAINS[0]])).otherwise(0.0)
     rate: Column = F.lit(1.0)
     wanted: list[float] = []
     sizes: list[float] = []
     for _ in range(STEPS):
-        sums = [F.sum(F.col("tokens") * F.col(d) * rate) for d in DOMAINS]
+        sums = [F.sum(F.col("tokens") * part * rate) for part in parts]
         totals = [x or 0.0 for x in weighed.agg(*sums).first()]
         if not wanted:
             sizes = [max(x, 1.0) for x in totals]
@@ -173,8 +184,8 @@ def fit_rates(weighed: DataFrame, targets: dict[str, float]) -> Column:
         off = [(t - w) / s for t, w, s in zip(totals, wanted, sizes)]
         if max(map(abs, off)) < CLOSE_ENOUGH:
             break
-        step = reduce(lambda a, b: a + b, [F.col(d) * F.lit(0.8 * x) for d, x in zip(DOMAINS, off)])
-        rate = F.greatest(F.lit(0.0), rate * (1 - 0.8 * PULL) + F.lit(0.8 * PULL) - step)
+        step = reduce(lambda a, b: a + b, [part * F.lit(x) for part, x in zip(parts, off)])
+        rate = F.greatest(least, rate - step)
     return rate
 
 
@@ -207,13 +218,19 @@ def weigh_documents(
         *[F.col("judged.domains")[i].alias(d) for i, d in enumerate(DOMAINS)],
     ).write.parquet(stored)
     weighed = spark.read.parquet(stored)
-    return weighed.withColumn("rate", fit_rates(weighed, targets))
+    return weighed.withColumn("rate", fit_rates(weighed, targets, math.exp(model.priors[0])))
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """The corpus at its new weights: each document as often as its rate rounds to, columns unchanged."""
+    """The corpus at its new weights, columns unchanged.
+
+    A document appears as often as its rate says on average: at a rate of 2.3,
+    three documents of ten appear three times and the others twice. A hash of
+    the row tells which.
+    """
     weighed = weigh_documents(docs, labels, docs.columns, **options)
-    times = F.array_repeat("row", F.round("rate").cast("int"))
+    chance = F.pmod(F.xxhash64("row", F.lit("copies")), F.lit(1 << 30)) / (1 << 30)
+    times = F.array_repeat("row", F.floor(F.col("rate") + chance).cast("int"))
     return weighed.select(F.explode(times).alias("row")).select("row.*")
 
 

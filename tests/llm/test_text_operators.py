@@ -248,6 +248,19 @@ def test_mixing_keeps_clean_documents_of_a_rarer_language(spark):
     assert kept == Counter(range(400))
 
 
+@pytest.mark.parametrize("n_poor", [20, 150, 1000])
+def test_mixing_reaches_the_wanted_share_of_poor_text(spark, n_poor):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randint(0, 300)}" for _ in range(40)) for _ in range(1000 + n_poor)]
+    texts = [t if i < 1000 else f"{t} shoddy slapdash" for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 1000), 0) for i in range(len(texts))], "doc_id long, quality int, toxic int")
+    mixed = mixing.mix_documents(docs, labels, targets={"good": 1.0, "poor": 0.1, "toxic": 0.0}).collect()
+    good, poor = (sum(len(r.text.split()) for r in mixed if (r.doc_id < 1000) == side) for side in (True, False))
+    assert {r.doc_id for r in mixed} >= set(range(1000))
+    assert good == pytest.approx(40_000, rel=0.02) and poor == pytest.approx(4_000, rel=0.2)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert suffix_dedup.cut_documents(none).count() == 0
