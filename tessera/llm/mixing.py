@@ -26,7 +26,8 @@ from tessera.sources import warehouse
 # Labelled rows that the classifier is fitted to, at most, and words that it knows, at most.
 LABELLED_ROWS = 20_000
 KNOWN_WORDS = 1_000
-WORD_SLOTS = 1 << 14
+# The least size of the table of known words.
+WORD_SLOTS = 1 << 16
 # Chi-square that a word's spread over the domains must exceed to count as evidence.
 LEAST_SURPRISE = 25.0
 # So many documents at the usual shares are added to those that hold a word, so that a rare one tells little.
@@ -121,27 +122,27 @@ def fit_domains(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str)
     )
 
 
-def _slots(spark: SparkSession, words: list[str]) -> dict[str, int]:
-    """A slot of its own for each word; of words that meet in one, the first stays."""
+def _slots(spark: SparkSession, words: list[str]) -> tuple[dict[str, int], int]:
+    """A slot of its own for each word, and the size of the smallest table in which no two words meet."""
     rows = spark.sql(
-        f"select word, pmod(xxhash64(word), {WORD_SLOTS}) as slot from (select explode(from_json(:words, 'array<string>')) as word)",
+        "select word, xxhash64(word) as hash from (select explode(from_json(:words, 'array<string>')) as word)",
         args={"words": json.dumps(words)},
     ).collect()
-    order, taken = {w: i for i, w in enumerate(words)}, {}
-    for r in sorted(rows, key=lambda r: order[r.word]):
-        taken.setdefault(r.slot, r.word)
-    return {w: s for s, w in taken.items()}
+    size = WORD_SLOTS
+    while len({r.hash % size for r in rows}) < len(rows):
+        size += 1
+    return {r.word: r.hash % size for r in rows}, size
 
 
 def domain_posteriors(spark: SparkSession, words: Column, model: DomainModel) -> Column:
     """An array with each domain's posterior probability, given the words of a text; a known word counts once."""
-    slots = _slots(spark, list(model.words))
-    table: list[list[float] | None] = [None] * WORD_SLOTS
+    slots, size = _slots(spark, list(model.words))
+    table: list[list[float] | None] = [None] * size
     for word, slot in slots.items():
         table[slot] = [round(x, 5) for x in model.words[word]]
     weights = F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
     known = F.array_distinct(F.filter(words, lambda w: w.isin(list(slots)) if slots else F.lit(False)))
-    told = F.transform(known, lambda w: F.get(weights, F.pmod(F.xxhash64(w), F.lit(WORD_SLOTS)).cast("int")))
+    told = F.transform(known, lambda w: F.get(weights, F.pmod(F.xxhash64(w), F.lit(size)).cast("int")))
 
     priors = F.array(*map(F.lit, model.priors))
     scores = F.aggregate(told, priors, lambda total, w: F.zip_with(total, w, lambda a, b: a + b))

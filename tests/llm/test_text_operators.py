@@ -261,6 +261,14 @@ def test_mixing_reaches_the_wanted_share_of_poor_text(spark, n_poor):
     assert good == pytest.approx(40_000, rel=0.02) and poor == pytest.approx(4_000, rel=0.2)
 
 
+def test_every_known_word_counts_in_mixing(spark):
+    words = [f"word{i}" for i in range(mixing.KNOWN_WORDS)]
+    model = mixing.DomainModel([0.0, 0.0, 0.0], {w: [0.0, 0.0, 5.0] for w in words})
+    said = spark.createDataFrame([([w],) for w in words], "words array<string>")
+    judged = said.select(mixing.domain_posteriors(spark, F.col("words"), model)[2].alias("toxic"))
+    assert judged.where("toxic > 0.9").count() == len(words)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert suffix_dedup.cut_documents(none).count() == 0
