@@ -38,8 +38,22 @@ CHUNK = 50_000
 OVERLAP = 1_000
 # The pattern looks so many characters past the end of a match at most.
 LOOK_AHEAD = 2
-CACHED_PIECES = 600_000
+CACHED_PIECES = 200_000
 CACHED_LENGTH = 64
+# Rows that a task works on and returns together.
+ROWS_AT_ONCE = 500
+
+
+def token_ranks(ranks: bytes) -> dict[bytes, int]:
+    """The tokens of a vocabulary file, which has a base64 token and its rank on each line."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
 
 
 class ByteEncoder(dict):
@@ -53,10 +67,10 @@ class ByteEncoder(dict):
     def __init__(self, ranks: bytes, pattern: str):
         super().__init__()
         self.pattern = regex.compile(pattern)
-        pairs = (line.split() for line in ranks.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         # The pieces are cut already, so the library takes each string as it is.
-        self.library = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+        self.library = tiktoken.Encoding(
+            "pieces", pat_str=r"(?s:.+)", mergeable_ranks=token_ranks(ranks), special_tokens={}
+        )
 
     @classmethod
     def shared(cls, ranks: bytes, pattern: str) -> ByteEncoder:
@@ -91,7 +105,7 @@ class ByteEncoder(dict):
 def _encode_whole(ranks: bytes, pattern: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder.shared(ranks, pattern)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [encoder.encode(text.as_py()) for text in batch["text"]]
             yield pa.record_batch({"id": batch["id"], "ids": pa.array(ids, pa.binary())})
 
@@ -187,9 +201,8 @@ def encode_documents(
 ) -> DataFrame:
     """``id_col`` and ``ids`` (little-endian 32-bit numbers) of every row's whole text.
 
-    ``ranks`` is the content of a vocabulary file with a base64 token and its
-    rank on each line. Special tokens are ordinary text. A null or empty text
-    has no ids. Repeated rows and rows that share an id or have none are
+    ``ranks`` is the content of a vocabulary file (see ``token_ranks``). Special
+    tokens are ordinary text. A null or empty text has no ids. Repeated rows and rows that share an id or have none are
     encoded each for itself; other columns are ignored. Texts of more than
     ``chunk`` characters are cut into chunks, which must be longer than
     ``overlap``.
@@ -212,10 +225,10 @@ def decode_documents(encoded: DataFrame, ranks: bytes, ids_col: str = "ids") ->
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_rank = {rank: token for token, rank in ByteEncoder.shared(ranks, PATTERN).ranks.items()}
+        by_rank = {rank: token for token, rank in token_ranks(ranks).items()}
         # The null at the end stands for every id past the last.
         tokens = pa.array([by_rank.get(i) for i in range(max(by_rank, default=-1) + 2)], pa.large_binary())
-        for batch in batches:
+        for batch in _slices(batches):
             data, edges = joined_bytes(batch[ids_col].fill_null(b""))
             said = tokens.take(pa.array(np.minimum(np.frombuffer(data.tobytes(), "<u4"), len(tokens) - 1)))
             if said.null_count:

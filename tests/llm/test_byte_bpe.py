@@ -20,7 +20,7 @@ def ranks():
 @pytest.fixture(scope="module")
 def library(ranks):
     return tiktoken.Encoding(
-        "whole", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.ByteEncoder(ranks, "").ranks, special_tokens={}
+        "whole", pat_str=byte_bpe.PATTERN, mergeable_ranks=byte_bpe.token_ranks(ranks), special_tokens={}
     )
 
 
