@@ -21,9 +21,10 @@ import math
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +38,7 @@ END_ID = 1
 GROUPS = 48
 # Lengths above this share of a sequence are planned by configurations.
 LARGE_SHARE = 1 / 3
+TEXTS_AT_ONCE = 2_000
 
 PLAN_SCHEMA = "length long, rank_from long, rank_to long, first_sequence long, first_offset long, per_sequence long"
 
@@ -188,22 +190,28 @@ def token_pieces(
     """
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(tokenizer)
         for batch in batches:
-            rows = []
-            for doc, ids in zip(batch["id"], encoder.encode(batch["text"].tolist())):
-                ids += end
-                rows += [
-                    (doc, at // step, at // 4, min(step, len(ids) - at) // 4, zlib.crc32(ids[at : at + step]))
-                    for at in range(0, len(ids), step)
-                ]
-            out = pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"id": "Int64"})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                some = batch.slice(at, TEXTS_AT_ONCE)
+                data, edges = encoder.encode(some["text"])
+                rows = []
+                for i, (first, last) in enumerate(pairwise(edges.tolist())):
+                    ids = data[first:last] + end
+                    rows += [
+                        (i, at // step, at // 4, min(step, len(ids) - at) // 4, zlib.crc32(ids[at : at + step]))
+                        for at in range(0, len(ids), step)
+                    ]
+                row, *columns = map(pa.array, zip(*rows))
+                yield pa.record_batch(
+                    [some["id"].take(row), columns[0].cast(pa.int32()), *columns[1:]],
+                    ["id", "piece", "start", "length", "ids_crc32"],
+                )
 
     return docs.select(
         F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    ).mapInPandas(encode, "id long, piece int, start long, length long, ids_crc32 long")
+    ).mapInArrow(encode, "id long, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

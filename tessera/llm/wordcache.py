@@ -7,8 +7,12 @@ import string
 import struct
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tessera.llm.textbytes import joined_bytes
+
 CACHED_WORDS = 600_000
 LAST_LATIN = "\u024f"
 # Byte-level vocabularies write a byte without a visible Latin-1 character as the next letter from U+0100 on.
@@ -95,15 +99,15 @@ class WordEncoder:
             starts, ends, data = np.r_[0, cuts + 1] * 4, np.r_[cuts, len(ids)] * 4, ids.tobytes()
             self.known.update(zip(some, (data[a:b] for a, b in zip(starts.tolist(), ends.tolist()))))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers."""
-        out = []
-        for at in range(0, len(texts), 64):
-            split = [t.replace("\n", " ").split(" ") for t in texts[at : at + 64]]
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-            new = set().union(*split) - self.known.keys()
-            if new:
-                self._learn(list(new))
-            out += [b"".join(map(self.known.__getitem__, words)) for words in split]
-        return out
+    def encode(self, texts: pa.StringArray) -> tuple[bytes, np.ndarray]:
+        """The ids of all texts as little-endian 32-bit numbers, and the n + 1 edges of the texts among the bytes."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = lists.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        self._learn([w for w in distinct if w not in self.known])
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary())
+        data, ends = joined_bytes(ids.take(words.indices))
+        first = lists.offsets.to_numpy()
+        return data.tobytes(), ends[first - first[0]]
