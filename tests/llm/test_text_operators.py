@@ -234,7 +234,7 @@ def test_mixing_gives_up_toxic_documents_only(spark):
     texts = [" ".join(say(50) + ["vile", "foul"] * bad) for bad in toxic]  # made-up insults
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(200)], "doc_id long, quality int, toxic int")
-    kept = {r.doc_id for r in mixing.mix_documents(docs, labels).collect()}
+    kept = {r.doc_id for r in mixing.mix_documents(docs, labels, mixing.CLEAN_CORPUS).collect()}
     assert kept - {None} == {i for i in range(400) if not toxic[i]}
 
 
@@ -244,8 +244,13 @@ def test_mixing_keeps_clean_documents_of_a_rarer_language(spark):
     junk = [" ".join(f"x{rng.randint(0, 3000)}###" for _ in range(100)).upper() for _ in range(60)]
     docs = spark.createDataFrame(list(enumerate(good + junk)), "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i < 400), 0) for i in range(0, 460, 2)], "doc_id long, quality int, toxic int")
-    kept = Counter(r.doc_id for r in mixing.mix_documents(docs, labels).collect())
-    assert kept == Counter(range(400))
+    targets = {"good": 1.0, "poor": 0.01, "toxic": 0.0}
+    weighed = mixing.weigh_documents(docs, labels, targets, ["doc_id"]).collect()
+    tokens = [sum(r.tokens * r.rate for r in weighed if (r.row.doc_id < 400) == side) for side in (True, False)]
+    assert tokens[1] == pytest.approx(0.01 * tokens[0], rel=0.05)
+    kept = Counter(r.doc_id for r in mixing.mix_documents(docs, labels, targets).collect())
+    assert Counter({i: n for i, n in kept.items() if i < 400}) == Counter(range(400))
+    assert sum(n for i, n in kept.items() if i >= 400) <= 30
 
 
 @pytest.mark.parametrize("n_poor", [20, 150, 1000])
@@ -262,11 +267,33 @@ def test_mixing_reaches_the_wanted_share_of_poor_text(spark, n_poor):
 
 
 def test_every_known_word_counts_in_mixing(spark):
-    words = [f"word{i}" for i in range(mixing.KNOWN_WORDS)]
-    model = mixing.DomainModel([0.0, 0.0, 0.0], {w: [0.0, 0.0, 5.0] for w in words})
-    said = spark.createDataFrame([([w],) for w in words], "words array<string>")
-    judged = said.select(mixing.domain_posteriors(spark, F.col("words"), model)[2].alias("toxic"))
-    assert judged.where("toxic > 0.9").count() == len(words)
+    words = [f"word{i}" for i in range(mixing.WORD_SLOTS)]
+    said = spark.createDataFrame([([w],) for w in words] + [(["unknown"],)], "words array<string>")
+    place = mixing.standing(spark, F.col("words"), [0.0, 0.0, 0.0], {w: [0.0, 0.0, 5.5] for w in words})
+    counted = {r.place: r["count"] for r in said.groupBy(place.alias("place")).count().collect()}
+    assert counted == {2 * mixing.LEADS + 5: len(words), 0: 1}
+
+
+@pytest.mark.parametrize("targets", [(1.0, 0.2, 0.0), (0.5, 0.4, 0.3), (1.3, 0.6, 0.1)])
+def test_rates_are_as_good_as_a_solver_finds(spark, targets):
+    rng = np.random.default_rng(4)
+    parts, tokens = rng.dirichlet([0.3, 0.2, 0.2], 80), rng.integers(1, 900, 80)
+    rows = [(int(t), *map(float, p)) for t, p in zip(tokens, parts)]
+    weighed = spark.createDataFrame(rows, "tokens long, good double, poor double, toxic double")
+    rate, totals = mixing.fit_rates(weighed, dict(zip(mixing.DOMAINS, targets)))
+    got = np.array([r[0] for r in weighed.select(rate).collect()])
+
+    # Coordinate descent: each document takes its best rate while the others stand still.
+    sizes, wanted = tokens @ parts, np.array(targets) * (tokens @ parts)[0]
+    least = np.where(parts.argmax(1) == 0, min(1.0, targets[0]), 0.0)
+    pull, best = parts * tokens[:, None] / np.sqrt(sizes), np.ones(80)
+    off = pull.T @ best - wanted / np.sqrt(sizes)
+    for i in list(range(80)) * 3000:
+        moved = max(least[i], best[i] - pull[i] @ off / (pull[i] @ pull[i]))
+        off, best[i] = off + pull[i] * (moved - best[i]), moved
+    far = lambda rates: (((tokens * rates) @ parts - wanted) ** 2 / sizes).sum() / sizes.sum()
+    assert (got >= least - 1e-9).all() and far(got) <= far(best) + 1e-4
+    assert [totals[d][0] for d in mixing.DOMAINS] == pytest.approx(((tokens * got) @ parts).tolist())
 
 
 def test_empty_tables(spark, docs):
@@ -277,4 +304,4 @@ def test_empty_tables(spark, docs):
     assert packing.pack_documents(none, packing.read_tokenizer()).count() == 0
     assert sharding.shard_documents(none).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert mixing.mix_documents(none, labels).count() == 0
+    assert mixing.mix_documents(none, labels, mixing.CLEAN_CORPUS).count() == 0
