@@ -1,4 +1,4 @@
-"""Session-scoped user functions: compiled JVM functions and SQL-bodied ones.
+"""Session-scoped user functions: compiled JVM functions, SQL-bodied ones and Python ones.
 
 A JVM function (a class implementing Spark's ``UDF1`` .. ``UDF22``) runs
 inside the executors' JVM next to the generated code, with no Python worker
@@ -8,7 +8,11 @@ TEMPORARY FUNCTION``; the function lives as long as the session.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def register_jvm_function(
@@ -30,3 +34,16 @@ def register_sql_function(spark: SparkSession, name: str, params: str, returns:
     The body is a SQL expression, inlined into the calling query's plan.
     """
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
+
+
+def register_text_function(spark: SparkSession, name: str, function: Callable[[str], str]) -> None:
+    """Make a Python function from text to text callable from SQL as ``name``, for this session.
+
+    Rows reach the Python workers in Arrow batches, but each value still costs a
+    call, so this is for what no built-in function can do. NULL stays NULL.
+    """
+
+    def apply(values: pd.Series) -> pd.Series:
+        return values.map(function, na_action="ignore")
+
+    spark.udf.register(name, F.pandas_udf(apply, "string"))

@@ -1,10 +1,15 @@
-"""Search keyword jobs: literal keyword matching, per-day hits, word lookup, top-k."""
+"""Search keyword jobs: literal keyword matching, per-day hits, demand by term, word lookup, top-k."""
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.udfs import register_text_function
+from tessera.operators.joins import ANONYMOUS_PINS
 from tessera.operators.relational import any_keyword, matched_keywords
 from tessera.sources import warehouse
 
@@ -81,3 +86,29 @@ SELECT CAST(row_number() OVER (ORDER BY search_time DESC, search_id DESC) AS INT
        search_id, search_time, key_word
 FROM search_log ORDER BY search_time DESC, search_id DESC LIMIT 100
 """
+
+
+def search_term(key_word: str) -> str:
+    """A keyword without differences of case, character width and spacing."""
+    return re.sub(r"[\t-\r ]+", " ", unicodedata.normalize("NFKC", key_word).casefold()).strip(" ")
+
+
+def search_term_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches, accounts and spellings of each term that people search for.
+
+    Spark has no function for Unicode compatibility forms, so the session gets
+    one by the name of ``search_term``. It sees each spelling once for each
+    account, not once for each search.
+    """
+    register_text_function(spark, "search_term", search_term)
+    searches = warehouse.searches(spark, folder).where(F.col("key_word").isNotNull())
+    account = F.when(~F.col("user_pin").isin(*ANONYMOUS_PINS), F.col("user_pin")).alias("account")
+    counted = searches.groupBy("key_word", account).agg(F.count("*").alias("n"))
+    said = counted.selectExpr("search_term(key_word) AS term", "key_word", "account", "n").where("term != ''")
+    accounts = said.groupBy("term").agg(F.count_distinct("account").alias("accounts"))
+    # The greatest count comes first, and of equal ones the smallest text.
+    spelled = said.groupBy("term", "key_word").agg(F.sum("n").alias("n")).groupBy("term").agg(
+        F.sum("n").alias("searches"), F.count("*").alias("spellings"),
+        F.min(F.struct(-F.col("n"), "key_word"))["key_word"].alias("top_spelling"),
+    )
+    return spelled.join(accounts, "term").select("term", "searches", "accounts", "spellings", "top_spelling")
