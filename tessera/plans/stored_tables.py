@@ -38,7 +38,8 @@ from tessera.sinks.tables import (
 )
 from tessera.sources import warehouse
 from tessera.sources.delimited import read_lines
-from tessera.tables import inspection, maintenance
+from tessera.tables import compaction, inspection, maintenance, versions
+from tessera.tables.merge import merge_latest
 
 
 def store(df: DataFrame, table: str, partition_by: tuple[str, ...] = (), fmt: str = "parquet") -> DataFrame:
@@ -212,6 +213,27 @@ def impression_partitioned_load(
     return load_impressions_partitioned(spark, folder, table, day_from, day_to)
 
 
+def compact_day_partitions(
+    spark: SparkSession, folder: str, target_bytes: int = compaction.TARGET_BYTES
+) -> DataFrame:
+    """Load the impression log hour by hour, then merge the small files that this leaves in each day."""
+    table = f"{job_database(spark, 'compact_day_partitions')}.impressions"
+    log = warehouse.impressions(spark, folder).select(*[c for c in IMPRESSION_COLUMNS if c != "dt"], "dt")
+    create_table(spark, table, log.schema, partition_by=["dt"])
+    for hour in sorted(r.hour for r in log.select("hour").distinct().collect()):
+        insert_append(log.where(F.col("hour") == hour).repartition("dt"), table)
+    before = job_folder(spark, "files_before")
+    compaction.files_of(spark, table).write.parquet(before)
+    compaction.compact_partitions(spark, table, target_bytes)
+    after = compaction.files_of(spark, table).groupBy("dt").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("files_after")
+    )
+    counts = spark.read.parquet(before).groupBy("dt").agg(F.count("*").alias("files_before"))
+    # Days are read as text, as the table declares them.
+    counts = counts.withColumn("dt", F.col("dt").cast("string"))
+    return counts.join(after, "dt").select("dt", "rows", "files_before", "files_after")
+
+
 def change_column_retype(spark: SparkSession, folder: str) -> DataFrame:
     """Rename and retype ``is_bill`` to ``is_billed int`` in place, counting lost values."""
     table = f"{job_database(spark, 'change_column_retype')}.impressions"
@@ -297,10 +319,10 @@ def click_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
     """
     table = f"{job_database(spark, 'click_upsert_merge')}.clicks"
     clicks = warehouse.clicks(spark, folder).select(*CLICK_COLUMNS)
-    create_table(spark, table, clicks.schema, partition_by=["dt"])
+    versions.create_versioned_table(spark, table, clicks.schema, ["dt"])
     days = [r.dt for r in clicks.select("dt").distinct().orderBy("dt").collect()]
     for day in days:
-        maintenance.merge_latest(spark, table, clicks.where(F.col("dt") == day), "click_id", "update_time")
+        merge_latest(spark, table, clicks.where(F.col("dt") == day), "click_id", "update_time")
     return spark.table(table)
 
 

@@ -25,6 +25,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def partition_spec(values: dict[str, str]) -> str:
+    """``k = 'v'`` for each partition column, as ``PARTITION (...)`` takes them."""
+    return ", ".join(f"`{k}` = {literal(v)}" for k, v in values.items())
+
+
 def column_ddl(schema: StructType) -> str:
     """Column list for DDL, keeping column comments."""
     parts = []
@@ -119,7 +124,7 @@ def overwrite_static_partition(df: DataFrame, table: str, spec: dict[str, str])
     spark = df.sparkSession
     view = f"__static_insert_{abs(hash((table, tuple(spec.items()))))}"
     df.createOrReplaceTempView(view)
-    part = ", ".join(f"`{k}` = {literal(v)}" for k, v in spec.items())
+    part = partition_spec(spec)
     cols = ", ".join(f"`{c}`" for c in df.columns)
     try:
         with _static_overwrite(spark):
@@ -152,6 +157,17 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def store_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int, fmt: str = "parquet") -> None:
+    """Save ``df`` as a table whose rows lie in ``buckets`` by a hash of ``keys``, sorted by them.
+
+    Tables with the same number of buckets on the same keys are joined or
+    grouped by them without a shuffle. Rows are brought together first, so that
+    a bucket is one file.
+    """
+    writer = df.repartition(buckets, *keys).write.format(fmt).bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(table)
+
+
 def cluster_for_partitions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each output partition's rows together before a partitioned write.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
@@ -27,8 +27,10 @@ from pyspark.sql.types import (
 )
 
 from tessera.functions.time import parse_wallclock
+from tessera.session import job_folder
 
 NULL_MARKER = "\\N"
+BYTE_ORDER_MARK = "\ufeff"
 INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
 
@@ -68,34 +70,40 @@ def parse_lines(
     return lines.select(*keep, *cols)
 
 
-def read_lines(
-    spark: SparkSession, path: str, *, recursive: bool = True, line_sep: str = "\n",
-) -> DataFrame:
-    """Every line of the text files under ``path``: (file_path, line_no, line).
-
-    Files are read as bytes, decoded as UTF-8 and split on ``line_sep`` only,
-    so a trailing '\\r' and a leading byte-order mark stay part of their
-    lines; Spark's text reader would drop both. A final separator ends the
-    last line rather than starting an empty one, and an empty file has no
-    lines. Each file is one task's unit (at most 2 GiB), which suits landing
-    files.
+def read_lines(spark: SparkSession, path: str, *, recursive: bool = True, line_sep: str = "\n") -> DataFrame:
+    """Every line of the text files under ``path``: (file_path, line), byte for byte.
+
+    Lines end at ``line_sep`` only (one or two bytes), so a trailing '\\r' stays
+    part of its line. A final separator ends the last line rather than starting
+    an empty one, and an empty file has no lines. Several tasks read a large
+    file, each a range of it.
+
+    Spark's text reader drops a leading byte-order mark, which belongs to the
+    first line here. Files whose lines come out shorter than the file have one,
+    which a first pass finds, and get it back. Without such files nothing else
+    happens. A file that holds a mark alone has no lines.
     """
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    files = (
-        reader.load(path)
-        .where(F.col("length") > 0)
-        .select(F.col("path").alias("file_path"), F.decode(F.col("content"), "UTF-8").alias("value"))
+    reader = spark.read.option("lineSep", line_sep).option("recursiveFileLookup", str(recursive).lower())
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("start"),
+        F.col("_metadata.file_size").alias("size"), F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
     )
-    body = F.when(
-        F.col("value").endswith(line_sep),
-        F.expr(f"substring(value, 1, length(value) - {len(line_sep)})"),
-    ).otherwise(F.col("value"))
-    exploded = files.select(
-        "file_path", F.posexplode(F.split(body, re.escape(line_sep), -1)).alias("pos", "line")
+    read = F.sum(F.octet_length("line") + len(line_sep.encode()))
+    found = lines.groupBy("file_path").agg((read < F.max("size")).alias("marked")).where("marked")
+    stored = job_folder(spark, "marked_files")
+    found.write.parquet(stored)
+    marked = spark.read.schema("file_path string, marked boolean").parquet(stored)
+    if marked.isEmpty():
+        return lines.select("file_path", "line")
+
+    told = lines.join(marked, "file_path", "left").withColumn("opening", F.col("marked").isNotNull() & (F.col("start") == 0))
+    # Only the first part of each marked file is put in order.
+    openings = told.where("opening").withColumn("n", F.row_number().over(Window.partitionBy("file_path").orderBy("place")))
+    mended = F.when(F.col("n") == 1, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
+    return told.where("not opening").select("file_path", "line").unionByName(
+        openings.select("file_path", mended.alias("line"))
     )
-    return exploded.select("file_path", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
 def read_delimited(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from tessera.sinks.tables import partition_columns
+from tessera.sinks.tables import partition_columns, partition_spec, quote
 
 
 def table_census(spark: SparkSession, database: str, pattern: str = "*") -> DataFrame:
@@ -47,8 +47,8 @@ def table_census(spark: SparkSession, database: str, pattern: str = "*") -> Data
 def partition_census(spark: SparkSession, table: str, spec: dict[str, str]) -> DataFrame:
     """Partitions of ``table`` matching a partial ``spec``, with their row counts.
 
-    The spec filters bare partition columns, so only matching partitions'
-    files are read; values keep their text form.
+    A partition without rows counts 0. The spec filters bare partition columns,
+    so only matching partitions' files are read; values keep their text form.
     """
     keys = partition_columns(spark, table)
     unknown = set(spec) - set(keys)
@@ -57,7 +57,14 @@ def partition_census(spark: SparkSession, table: str, spec: dict[str, str]) -> D
     rows = spark.table(table)
     for k, v in spec.items():
         rows = rows.where(F.col(k) == F.lit(v))
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    chosen = f" PARTITION ({partition_spec(spec)})" if spec else ""
+    listed = spark.sql(f"SHOW PARTITIONS {quote(table)}{chosen}")
+    kinds = dict(rows.dtypes)
+    folder = lambda i: F.element_at(F.split(F.element_at(F.split("partition", "/"), i + 1), "=", 2), 2)
+    # Folder names write signs as %XX but leave a plus sign alone.
+    named = [F.url_decode(F.replace(folder(i), F.lit("+"), F.lit("%2B"))).cast(kinds[k]).alias(k) for i, k in enumerate(keys)]
+    return listed.select(*named).join(counted, keys, "left").fillna(0, ["rows"])
 
 
 def table_profile(spark: SparkSession, table: str) -> DataFrame:

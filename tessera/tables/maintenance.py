@@ -1,7 +1,7 @@
-"""Table maintenance: column changes, partition drops, rewrites and merges.
+"""Table maintenance: column changes, partition drops and rewrites.
 
 Changes that Spark cannot make in place (renaming or retyping a column of a
-file table, deleting rows, merging increments) are staged: the new contents
+file table, deleting rows) are staged: the new contents
 are written to a fresh table first and only then swapped in by renaming, so
 a failure while writing leaves the old table as it was.
 """
@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, ShortType, StructField, StructType
 
-from tessera.session import job_folder, unique_suffix
-from tessera.sinks.tables import column_ddl, literal, overwrite_dynamic_partitions, partition_columns, quote
+from tessera.session import unique_suffix
+from tessera.sinks.tables import column_ddl, literal, partition_columns, partition_spec, quote
 from tessera.sources.delimited import is_integer_text
 
 
@@ -66,13 +66,22 @@ def relocate_partitions(spark: SparkSession, table: str) -> None:
         return
     base = table_location(spark, table).rstrip("/")
     for row in spark.sql(f"SHOW PARTITIONS {quote(table)}").collect():
-        spec = ", ".join(
-            f"`{unquote(k)}` = '{unquote(v).replace(chr(39), chr(92) + chr(39))}'"
-            for k, v in (part.split("=", 1) for part in row.partition.split("/"))
-        )
+        spec = partition_spec(partition_values(row.partition))
         spark.sql(f"ALTER TABLE {quote(table)} PARTITION ({spec}) SET LOCATION '{base}/{row.partition}'")
 
 
+def partition_values(path: str) -> dict[str, str]:
+    """The values that ``k=v`` folder names in ``path`` stand for."""
+    return {unquote(k): unquote(v) for k, v in (part.split("=", 1) for part in path.split("/") if "=" in part)}
+
+
+def partition_folders(rows: DataFrame, parts: Sequence[str]) -> dict[tuple[str, ...], str]:
+    """Where the files of each partition of a file table lie (a listing, not a scan)."""
+    folders = {unquote(path.rsplit("/", 1)[0]) for path in rows.inputFiles()}
+    # A folder lies below others, which can have such names too; the last ones count.
+    return {tuple(partition_values("/".join(f.split("/")[-len(parts):]))[p] for p in parts): f for f in folders}
+
+
 def rewrite_table(spark: SparkSession, table: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rewrite ``table`` with ``build(current rows)``, staged and swapped in.
 
@@ -131,7 +140,8 @@ def change_column(
 ) -> int:
     """``ALTER TABLE ... CHANGE COLUMN old new type [COMMENT] [FIRST|AFTER c]``.
 
-    Renames, retypes, comments or moves one column by a staged rewrite.
+    Renames, retypes, comments or moves one column by a staged rewrite. Without
+    a new comment the old one stays.
     Returns the number of non-NULL values the new type cannot hold; when
     there are any and ``proceed`` is false, raises and leaves the table alone.
     """
@@ -156,6 +166,8 @@ def change_column(
         cols = [converted.alias(new) if c == new else F.col(c) for c in order]
         return rows.select(*cols)
 
+    if comment is None:
+        comment = current.schema[old].metadata.get("comment")
     rewrite_table(spark, table, build)
     if comment is not None:
         spark.sql(f"ALTER TABLE {quote(table)} ALTER COLUMN `{new}` COMMENT {literal(comment)}")
@@ -169,8 +181,7 @@ def add_columns(spark: SparkSession, table: str, fields: Sequence[StructField])
 
 def drop_partition(spark: SparkSession, table: str, spec: dict[str, str]) -> None:
     """``ALTER TABLE ... DROP IF EXISTS PARTITION``: no error when it is absent."""
-    part = ", ".join(f"`{k}` = {literal(v)}" for k, v in spec.items())
-    spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({part})")
+    spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION ({partition_spec(spec)})")
 
 
 def drop_table(spark: SparkSession, name: str) -> bool:
@@ -193,80 +204,3 @@ def latest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
     others = [c for c in rows.columns if c != key]
     latest = rows.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__row"))
     return latest.select(*[F.col(key) if c == key else F.col(f"__row.{c}").alias(c) for c in rows.columns])
-
-
-def merge_latest(
-    spark: SparkSession, table: str, increment: DataFrame, key: str, version: str
-) -> DataFrame:
-    """Upsert ``increment`` into ``table`` by ``key``, keeping the greatest ``version``.
-
-    A new key is inserted; an existing one is replaced only by a greater
-    version; merging the same increment twice changes nothing. On a
-    partitioned table only the partitions that lose a row or gain one are
-    rewritten: they are staged first and then replaced by a dynamic-partition
-    overwrite, and partitions left empty are dropped. An unpartitioned table
-    is rewritten whole, staged and swapped in.
-    """
-    incoming = latest_per_key(increment.select(*spark.table(table).columns), key, version)
-    parts = partition_columns(spark, table)
-    if not parts:
-        return rewrite_table(
-            spark, table, lambda rows: latest_per_key(rows.unionByName(incoming), key, version)
-        )
-    current = spark.table(table)
-    fmt = table_format(spark, table)
-    existing = current.select(
-        key, F.col(version).alias("__old_v"), *[F.col(p).alias(f"__old_{p}") for p in parts]
-    )
-    # One row per incoming key that already exists: the size of the increment.
-    matched = incoming.select(key, F.col(version).alias("__new_v")).join(existing, key).persist()
-    try:
-        replaced = matched.where(F.col("__new_v") > F.col("__old_v"))
-        kept = matched.where(~(F.col("__new_v") > F.col("__old_v"))).select(key)
-        winners = incoming.join(kept, key, "left_anti")
-        # Partition values touched by this merge: a calendar's worth at most.
-        touched_df = replaced.select(*[F.col(f"__old_{p}").alias(p) for p in parts]).unionByName(
-            winners.select(*parts)
-        ).distinct()
-        touched = {tuple(r) for r in touched_df.collect()}
-        if not touched:
-            return current
-        in_touched = F.lit(False)
-        for values in touched:
-            cond = F.lit(True)
-            for p, v in zip(parts, values):
-                cond = cond & (F.col(p) == F.lit(v))
-            in_touched = in_touched | cond
-        survivors = current.where(in_touched).join(replaced.select(key), key, "left_anti")
-        rebuilt = survivors.unionByName(winners)
-        staged = job_folder(spark, "merge_stage")
-        rebuilt.write.format(fmt).partitionBy(*parts).save(staged)
-    finally:
-        matched.unpersist()
-    stage = spark.read.format(fmt).schema(current.schema).load(staged)
-    overwrite_dynamic_partitions(stage.select(*current.columns), table)
-    present = _partitions_in_files(stage.inputFiles(), parts)
-    for values in touched - present:
-        drop_partition(spark, table, dict(zip(parts, values)))
-    remove_folder(spark, staged)
-    return spark.table(table)
-
-
-def _partitions_in_files(paths: Sequence[str], parts: Sequence[str]) -> set[tuple[str, ...]]:
-    """Partition values named by ``k=v`` folders in file paths (a listing, not a scan)."""
-    found = set()
-    for path in paths:
-        values = dict(
-            (unquote(k), unquote(v))
-            for k, v in (seg.split("=", 1) for seg in path.split("/")[:-1] if "=" in seg)
-        )
-        if all(p in values for p in parts):
-            found.add(tuple(values[p] for p in parts))
-    return found
-
-
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a scratch folder this library created in the current run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

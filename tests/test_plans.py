@@ -1,10 +1,13 @@
 """Physical plan checks: pruning, pushdown, broadcasts and no whole-table single task."""
 
 from tessera.plans import campaigns, impression_log, sku_sales, stored_tables
+from tessera.session import settings
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    # Long lists of filters and columns are cut short unless this is raised.
+    with settings(df.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_day_range_prunes_partitions(spark, odd):
