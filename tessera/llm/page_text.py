@@ -13,8 +13,9 @@ occur equally often on each of them:
 3. What stands between the template's tokens are slots. Article slots are those
    in the host's article or main tag, or all of them if it has none, without
    menus, adverts and the like and without lists of links.
-4. A page's main text is what it has in its article slots. Text of the template
-   itself is left out.
+4. A page's main text is what it has in its article slots. Blocks that hold text
+   of the template and nothing else are left out; a heading that recurs among an
+   article's own text stays.
 """
 
 from __future__ import annotations
@@ -40,12 +41,19 @@ SILENT_TAGS = {
     "head", "script", "style", "noscript", "template", "svg", "iframe", "button", "select", "textarea",
 }
 ASIDE_TAGS = SILENT_TAGS | {"nav", "footer", "aside", "form", "dialog", "menu"}
-# Words of a class, id or role that name such a part.
+# Words of a class, id or role that name such a part, alone or together with words for its place and form.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
     "cookies", "consent", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
     "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
+PLACE_WORDS = {
+    "", "area", "bar", "block", "bottom", "box", "buttons", "container", "form", "inner", "item", "items", "left", "link",
+    "links", "list", "main", "page", "post", "posts", "right", "section", "signup", "site", "slot", "top", "unit", "wrap",
+    "wrapper",
+}
+# Tags whose text belongs to the block around them.
+FLOW_TAGS = {"p", "li", "h2", "h3", "h4", "h5", "h6"}
 INLINE_TAGS = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "dfn", "em", "font", "i", "kbd", "mark", "q", "s", "samp",
     "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -87,6 +95,12 @@ class Element:
     links: int = 0
 
 
+def names_aside(name: str) -> bool:
+    """Whether a class, id or role names a part beside the article: "share-buttons" does, "social-history" doesn't."""
+    words = set(re.split(r"[^a-z]+", name))
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
 def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """The elements of a page, parents first, and its text in order as (place of the element, text).
 
@@ -119,11 +133,11 @@ def read_page(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             if at is not None:
                 del opened[at:]
                 link = link if link <= at else 0
-        elif tag not in EMPTY_TAGS and tag not in ("p", "li") and not m["rest"].endswith("/"):
+        elif tag not in EMPTY_TAGS and tag not in FLOW_TAGS and not m["rest"].endswith("/"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(m["rest"])).lower()
             aside = tag in ASIDE_TAGS or (tag == "header" and not any(elements[i].tag in ARTICLE_TAGS for i in opened))
             if not aside and tag not in FRAME_TAGS:
-                aside = not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", named))
+                aside = any(map(names_aside, named.split()))
             # Frames often name the page's topics, which differ.
             name = tag if tag in FRAME_TAGS else f"{tag} {re.sub(r'[0-9]+', '0', named)}"
             path = zlib.crc32(f"/{tag}".encode("utf-8", "replace"), elements[opened[-1]].path)
@@ -211,19 +225,19 @@ def choose_template(tokens: pd.DataFrame) -> pd.DataFrame:
 def slot_text(page: str, article: int | None, left_out: set[int]) -> str:
     """The text of a page's article slots without markup; of all its slots if it has nothing in the host's article tag."""
     elements, pieces = read_page(page)
-    inside, without = [False] * len(elements), [False] * len(elements)
+    inside, without, own = ([False] * len(elements) for _ in range(3))
     for i, e in enumerate(elements[1:], 1):
         token = tag_token(elements, e) if left_out or article is not None else None
         inside[i] = inside[e.parent] or (article is not None and token == article)
         without[i] = without[e.parent] or e.aside or token in left_out
-    kept = [
-        (i, text) for i, text in pieces
-        if not without[i] and not (left_out and text_token(elements[i], text) in left_out)
-    ]
+    for i, text in pieces:
+        own[i] = own[i] or (bool(text.strip()) and not (left_out and text_token(elements[i], text) in left_out))
+    # A reference can't reach over a tag, so each piece is decoded by itself.
+    kept = [(i, html.unescape(text)) for i, text in pieces if not without[i] and (own[i] or text == " ")]
     parts = [text for i, text in kept if inside[i]]
     if not any(map(str.strip, parts)):
         parts = [text for _, text in kept]
-    return " ".join(html.unescape("".join(parts)).split())
+    return " ".join("".join(parts).split())
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

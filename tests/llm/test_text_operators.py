@@ -204,6 +204,18 @@ def test_page_text_in_frames_named_after_asides(spark, page):
     assert {r.row.page_id: r.text for r in got.collect()} == {i: f"Rain {i} fell all day" for i in range(4)}
 
 
+def test_page_text_keeps_whole_articles(spark):
+    page = (
+        '<body><div class="site-menu"><a href="/">Home</a></div><article><h1>Cake {0}</h1><div class="social-history"><p>Old {0} {1}</div>'
+        '<section id="related-work"><h2>Ingredients</h2><p>Eggs {0}<p>Serves four</section><p>&<b>amp;</b> &lt;{0}'
+        '<div class="share-buttons">Share</div><div class="x">Ask the cook</div></article></body>'
+    )
+    pages = [(i, f"http://h.example/{i}", page.format(i, "word " * 40)) for i in range(6)]
+    got = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    want = {i: f"Cake {i} Old {i} {'word ' * 40}Ingredients Eggs {i} Serves four &amp; <{i}" for i in range(6)}
+    assert {r.row.page_id: r.text for r in got.collect()} == want
+
+
 def test_page_text_keeps_all_slots_and_leaves_out_the_template(spark):
     page = (
         '<body><div class="top">Our paper</div><div class="post"><h1>Title {0}</h1><div class="lead">Lead {0}</div>'
