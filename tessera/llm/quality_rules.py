@@ -101,7 +101,10 @@ def judge_documents(
     # Hosts that don't differ pull each other as strongly as a typical host's own documents do.
     strength = max(mean * (1 - mean) / variance - 1, 1.0) if variance else float(typical or 1)
     expected = (F.col("failures") + mean * strength) / (F.col("n") + strength)
-    rejected = hosts.where(expected > MAX_HOST_FAILURE).select(F.col("host").alias("bad_host"), F.lit(True).alias("bad"))
+    listed = job_folder(spark, "rejected_hosts")
+    hosts.where(expected > MAX_HOST_FAILURE).select(F.col("host").alias("bad_host"), F.lit(True).alias("bad")).write.parquet(listed)
+    # Spark knows the size of the stored list: a small one is broadcast, so that texts don't move.
+    rejected = spark.read.parquet(listed)
     return judged.join(rejected, F.col("host").eqNullSafe(F.col("bad_host")), "left").select(
         "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.col("bad").isNull()).alias("kept"),
