@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.numbering import number_within
 from tessera.llm.wordcache import WordEncoder
-from tessera.session import job_folder
+from tessera.session import job_folder, settings
 from tessera.sources import warehouse
 
 SEQUENCE_TOKENS = 4096
@@ -38,7 +38,7 @@ END_ID = 1
 GROUPS = 48
 # Lengths above this share of a sequence are planned by configurations.
 LARGE_SHARE = 1 / 3
-TEXTS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 1_000
 
 PLAN_SCHEMA = "length long, rank_from long, rank_to long, first_sequence long, first_offset long, per_sequence long"
 
@@ -241,7 +241,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, **options) -> DataFrame:
     """Tokenize, cut and pack ``docs``; the pieces are stored once in the cluster's shared folder."""
     spark = docs.sparkSession
     stored = job_folder(spark, "pieces")
-    token_pieces(docs, tokenizer, **options).write.parquet(stored)
+    # Texts can be long; fewer at once bound what a task holds outside the heap.
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(TEXTS_AT_ONCE)}):
+        token_pieces(docs, tokenizer, **options).write.parquet(stored)
     packed = pack_pieces(spark.read.parquet(stored), options.get("capacity", SEQUENCE_TOKENS))
     return packed.withColumnRenamed("id", options.get("id_col", "doc_id"))
 

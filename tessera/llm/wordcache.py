@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.textbytes import joined_bytes
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 LAST_LATIN = "\u024f"
 # Byte-level vocabularies write a byte without a visible Latin-1 character as the next letter from U+0100 on.
 _VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
