@@ -82,3 +82,35 @@ def nonempty_account_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 NONEMPTY_ACCOUNT_FILTER_SQL = "SELECT uuid, pin, dt FROM uuid_pin_map WHERE length(pin) > 0"
+
+
+def account_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts of the impression log that miss an order account only by case or surrounding spaces.
+
+    Each side is reduced to its distinct spellings with their rows before the
+    two meet on the plain form.
+    """
+
+    def spellings(rows: DataFrame, account: str, name: str, count: str) -> DataFrame:
+        counted = rows.groupBy(F.col(account).alias(name)).agg(F.count("*").alias(count))
+        plain = F.lower(F.trim(name))
+        return counted.where((F.col(name) != "nobody") & (plain != "")).withColumn("plain", plain)
+
+    logged = spellings(warehouse.impressions(spark, folder), "user_pin", "log_pin", "log_rows")
+    ordering = spellings(warehouse.sku_orders(spark, folder), "user_log_acct", "order_pin", "order_rows")
+    return logged.join(ordering, "plain").where(F.col("log_pin") != F.col("order_pin")).select(
+        "log_pin", "order_pin", "log_rows", "order_rows"
+    )
+
+
+ACCOUNT_SPELLING_VARIANTS_SQL = """
+WITH logged AS (
+  SELECT user_pin AS log_pin, count(*) AS log_rows FROM ad_impressions
+  WHERE user_pin != 'nobody' AND trim(user_pin, ' ') != '' GROUP BY user_pin
+), ordering AS (
+  SELECT user_log_acct AS order_pin, count(*) AS order_rows FROM sku_orders
+  WHERE user_log_acct != 'nobody' AND trim(user_log_acct, ' ') != '' GROUP BY user_log_acct
+)
+SELECT log_pin, order_pin, log_rows, order_rows
+FROM logged JOIN ordering ON lower(trim(log_pin, ' ')) = lower(trim(order_pin, ' ')) AND log_pin != order_pin
+"""

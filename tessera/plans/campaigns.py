@@ -368,3 +368,41 @@ LEFT JOIN (SELECT campaign, account, count(*) AS n, sum(sale_amount_cents) AS ce
   ON l.campaign = e.campaign AND l.account = e.account
 GROUP BY e.campaign
 """
+
+
+def campaign_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each campaign's impression rows that its heaviest plan and its heaviest visitor hold.
+
+    Repeated deliveries count, because they weigh on a job too. Rows are counted
+    by plan and by visitor first, so that a heavy one never meets in one task.
+    """
+    routed = route_impressions(
+        warehouse.impressions(spark, folder), warehouse.campaign_routes(spark, folder).distinct()
+    )
+
+    def heaviest(key: str, name: str) -> DataFrame:
+        counted = routed.groupBy("campaign", key).agg(F.count("*").alias("n"))
+        # The greatest count comes first, then the smallest value, then NULL.
+        first = F.min(F.struct(-F.col("n"), F.col(key).isNull(), key))[key]
+        return counted.groupBy("campaign").agg(
+            F.sum("n").alias("imps"), first.alias(name), (F.max("n") / F.sum("n")).alias(f"{name}_share")
+        )
+
+    visitors = heaviest("user_id", "top_visitor").drop("imps")
+    return heaviest("ad_plan_id", "top_plan").join(visitors, "campaign")
+
+
+CAMPAIGN_SKEW_REPORT_SQL = f"""
+WITH routed AS ({_ROUTED_SQL.replace("JOIN campaign_routes r", "JOIN (SELECT DISTINCT * FROM campaign_routes) r")}),
+imps AS (SELECT campaign, count(*) AS imps FROM routed GROUP BY campaign),
+plans AS (
+  SELECT DISTINCT ON (campaign) campaign, ad_plan_id, count(*) AS n FROM routed
+  GROUP BY campaign, ad_plan_id ORDER BY campaign, n DESC, ad_plan_id NULLS LAST
+), visitors AS (
+  SELECT DISTINCT ON (campaign) campaign, user_id, count(*) AS n FROM routed
+  GROUP BY campaign, user_id ORDER BY campaign, n DESC, user_id NULLS LAST
+)
+SELECT campaign, imps, p.ad_plan_id AS top_plan, p.n / imps AS top_plan_share,
+       v.user_id AS top_visitor, v.n / imps AS top_visitor_share
+FROM imps JOIN plans p USING (campaign) JOIN visitors v USING (campaign)
+"""
