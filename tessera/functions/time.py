@@ -80,11 +80,3 @@ def parse_wallclock(text: Column | str, pattern: str = DEFAULT_PATTERN) -> Colum
     time, which keeps it clear of the session zone's daylight-saving gaps.
     """
     return F.timestamp_add("SECOND", text_to_epoch(text, "UTC", pattern), _epoch_ntz())
-
-
-def day_offset(day: Column | str, days: Column | str | int) -> Column:
-    """The 'yyyy-MM-dd' day ``days`` after ``day``; NULL for NULLs or an invalid day."""
-    n = F.lit(days) if isinstance(days, int) else _col(days)
-    parsed = F.try_to_timestamp(_col(day), F.lit("yyyy-MM-dd"))
-    valid = _col(day).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(valid, F.date_add(F.to_date(parsed), n).cast("string"))

@@ -1,4 +1,4 @@
-"""Session-scoped user functions: compiled JVM functions, SQL-bodied ones and Python ones.
+"""Session-scoped user functions: compiled JVM functions and Python ones.
 
 A JVM function (a class implementing Spark's ``UDF1`` .. ``UDF22``) runs
 inside the executors' JVM next to the generated code, with no Python worker
@@ -28,14 +28,6 @@ def register_jvm_function(
     spark.udf.registerJavaFunction(name, class_name, return_type)
 
 
-def register_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
-    """``CREATE OR REPLACE TEMPORARY FUNCTION name(params) RETURNS type RETURN body``.
-
-    The body is a SQL expression, inlined into the calling query's plan.
-    """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
-
-
 def register_text_function(spark: SparkSession, name: str, function: Callable[[str], str]) -> None:
     """Make a Python function from text to text callable from SQL as ``name``, for this session.
 
