@@ -41,11 +41,15 @@ def current_version(spark: SparkSession, name: str) -> str:
     raise ValueError(f"{name} is not a versioned table")
 
 
-def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, replaced: Iterable[tuple[str, ...]] = ()) -> None:
+def replace_partitions(
+    spark: SparkSession, name: str, rows: DataFrame, replaced: Iterable[tuple[str, ...]] = (), keep_emptied: bool = False
+) -> None:
     """Replace the partitions that ``rows`` bring and those in ``replaced``, in one step.
 
-    A partition in ``replaced`` without new rows goes. ``rows`` may read the
-    table itself. If anything fails, the table stays as it was.
+    A partition in ``replaced`` without new rows goes, or stays as an empty one
+    with ``keep_emptied``. A table without partition columns is replaced as a
+    whole. ``rows`` may read the table itself. If anything fails, the table stays
+    as it was.
     """
     old = current_version(spark, name)
     parts, fmt, schema = partition_columns(spark, old), table_format(spark, old), spark.table(old).schema
@@ -58,9 +62,10 @@ def replace_partitions(spark: SparkSession, name: str, rows: DataFrame, replaced
     new = f"{name}__v{unique_suffix()}"
     create_table(spark, new, schema, fmt=fmt, partition_by=parts, location=written)
     listed = " ".join(
-        f"PARTITION ({partition_spec(dict(zip(parts, values)))}) LOCATION '{folder}'" for values, folder in (kept | added).items()
+        [f"PARTITION ({partition_spec(dict(zip(parts, values)))}) LOCATION '{folder}'" for values, folder in (kept | added).items()]
+        + [f"PARTITION ({partition_spec(dict(zip(parts, values)))})" for values in gone - set(added) if keep_emptied]
     )
-    if listed:
+    if parts and listed:
         spark.sql(f"ALTER TABLE {quote(new)} ADD IF NOT EXISTS {listed}")
     spark.sql(f"ALTER VIEW {quote(name)} AS SELECT * FROM {quote(new)}")
     # Versions have locations of their own, so dropping one deletes no files.
