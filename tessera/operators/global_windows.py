@@ -56,10 +56,16 @@ def ordered_totals(
     the order; ``dense_rank_col`` (optional) is 1 + the number of distinct
     values before it; ``running_col`` is the sum of ``weight`` over all rows
     whose value comes before or equals the row's. ``value`` must be numeric and not NULL.
+
+    Rows and distinct values are read several times, so both are stored once.
+    Spark then knows how large the values are and broadcasts few of them, which
+    spares a value that many rows share a task of its own.
     """
-    distinct = df.groupBy(value).agg(
-        F.count(F.lit(1)).alias("__n"), F.sum(weight).alias("__s")
-    )
+    spark, folder = df.sparkSession, job_folder(df.sparkSession, "ordered_totals")
+    df.write.parquet(f"{folder}/rows")
+    df = spark.read.parquet(f"{folder}/rows")
+    df.groupBy(value).agg(F.count(F.lit(1)).alias("__n"), F.sum(weight).alias("__s")).write.parquet(f"{folder}/values")
+    distinct = spark.read.parquet(f"{folder}/values")
     probs = [i / buckets for i in range(1, buckets)]
     # Boundaries are computed once and written into the plan as literals, so a
     # recomputed task assigns every value to the same bucket.

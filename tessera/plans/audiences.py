@@ -1,4 +1,4 @@
-"""Who to credit and who to reach: attribution, overlap, account history, retargeting."""
+"""Who to credit and who to reach: attribution, overlap, account history, retargeting, lookalikes."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators.asof import asof_join
 from tessera.operators.intervals import snapshot_runs
 from tessera.operators.joins import ANONYMOUS_PINS, identity_backfill
+from tessera.operators.lookalike import resemblance
 from tessera.operators.overlap import shared_members
 from tessera.operators.relational import matched_keywords
 from tessera.plans.campaigns import DEFAULT_SNAPSHOT
@@ -153,3 +154,46 @@ SELECT * FROM searched s WHERE NOT EXISTS (
     AND contains(c.sku_name, s.keyword)
 )
 """
+
+
+def account_traits(spark: SparkSession, folder: str, advertiser: str) -> DataFrame:
+    """What is known of each account, one row for each ``trait``: tags, searches and clicks on other advertisers' ads.
+
+    Clicks on the advertiser's own ads are left out. Its buyers have them by
+    definition, so they would hide everything else.
+    """
+    tag = F.lower(F.trim("tag_name"))
+    tags = (
+        warehouse.pin_tags(spark, folder).groupBy(F.col("user_log_acct").alias("account"), tag.alias("trait"))
+        .agg(F.max_by("tag_value", "update_time").alias("value")).where(F.col("value") == 1)
+    )
+    searched = warehouse.searches(spark, folder).select(
+        F.col("user_pin").alias("account"), F.explode(F.split(F.lower("key_word"), r"\s+")).alias("trait")
+    )
+    clicked = warehouse.clicks(spark, folder).select(F.col("pin").alias("account"), F.trim("advertise_pin").alias("trait"))
+    kinds = {"tag": tags, "search": searched, "click": clicked.where(F.col("trait") != advertiser)}
+    traits = [
+        rows.where(F.col("trait") != "").select("account", F.concat(F.lit(f"{kind}:"), "trait").alias("trait"))
+        for kind, rows in kinds.items()
+    ]
+    return traits[0].union(traits[1]).union(traits[2]).where(~F.col("account").isin(*ANONYMOUS_PINS))
+
+
+def lookalike_audience(
+    spark: SparkSession, folder: str, advertiser: str = "agency-north-00", size: int = 10_000, window_days: int = 7
+) -> DataFrame:
+    """The ``size`` accounts that most resemble an advertiser's buyers without being among them, best first.
+
+    A buyer has a paid order within ``window_days`` after a click on one of the
+    advertiser's ads. Accounts that share nothing with the buyers are left out.
+    """
+    own = warehouse.clicks(spark, folder).where(F.trim("advertise_pin") == advertiser)
+    paid = warehouse.sku_orders(spark, folder).where(F.col("ord_status") == "paid").select(
+        F.col("user_log_acct").alias("account"), "sale_ord_time"
+    ).distinct()
+    buyers = asof_join(
+        paid, own, event_key="account", event_time="sale_ord_time", state_key="pin", state_time="click_time",
+        within=window_days * DAY, tie="click_id", carry="ad_plan_id",
+    ).where(F.col("ad_plan_id").isNotNull())
+    alike = resemblance(account_traits(spark, folder, advertiser), buyers, "account", "trait")
+    return alike.where(F.col("score") > 0).orderBy(F.desc("score"), "account").limit(size)

@@ -208,8 +208,7 @@ def impression_log_validation(spark: SparkSession, folder: str, quarantine: str
     """Per load day: rows, distinct impressions, repeats, late and early rows, gaps.
 
     Repeated copies (every copy after the first of an impression) and late
-    rows are also written, with their reason, to a quarantine table; the
-    returned report is computed from the same single scan's aggregates.
+    rows are also written, with their reason, to a quarantine table.
     """
     imps = _checked(warehouse.impressions(spark, folder))
     anonymous = F.col("user_pin").isNull() | F.col("user_pin").isin("", "nobody")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from tessera.sinks.tables import cluster_for_partitions
+
 BATCH = "ingest_batch"
 
 
@@ -39,7 +41,7 @@ def add_batch(rows: DataFrame, batch: int, sink: str) -> None:
     held = _sink(spark, sink, rows.schema).where(own_days & (F.col(BATCH) != batch)).select(F.col("imp_id").alias("held"))
     fresh = arrived.join(held, F.col("imp_id").eqNullSafe(F.col("held")), "left_anti")
     (
-        fresh.withColumn(BATCH, F.lit(batch)).repartition("dt").write.partitionBy("dt", BATCH)
+        cluster_for_partitions(fresh.withColumn(BATCH, F.lit(batch)), ["dt"]).write.partitionBy("dt", BATCH)
         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(sink)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import job_folder
-from tessera.sinks.tables import partition_columns
+from tessera.sinks.tables import cluster_for_partitions, partition_columns
 from tessera.tables.maintenance import latest_per_key
 from tessera.tables.versions import current_version, replace_partitions
 
@@ -38,5 +38,5 @@ def merge_latest(spark: SparkSession, table: str, increment: DataFrame, key: str
         same = [reduce(lambda a, b: a & b, [F.col(p) == v for p, v in zip(parts, values)]) for values in touched]
         staying = current.where(reduce(lambda a, b: a | b, same)).join(winners.select(key), key, "left_anti")
         rows = staying.unionByName(winners.drop("__from"))
-        replace_partitions(spark, table, rows.repartition(*parts), touched)
+        replace_partitions(spark, table, cluster_for_partitions(rows, parts), touched)
     return spark.table(table)

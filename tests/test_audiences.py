@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
 from tessera.operators.asof import asof_join
 from tessera.operators.intervals import snapshot_runs
+from tessera.operators.lookalike import ORDINARY_MEMBERS, resemblance
 from tessera.operators.overlap import shared_members
 from tessera.plans import audiences
 from tests.oracle import assert_same_rows
@@ -87,3 +89,45 @@ def test_a_purchase_at_the_second_of_the_search_counts(spark, tmp_path):
     for name, (rows, schema) in tables.items():
         spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
     assert {r.user_pin for r in audiences.search_retarget_audience(spark, str(tmp_path)).collect()} == {"b", "c"}
+
+
+def test_resemblance_equals_a_plain_count(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice([*range(40), None]), rng.choice([*"abcdefgh", None])) for _ in range(200)]
+    group = [(n,) for n in (*range(9), 3, 777, None)]
+    held, holders = defaultdict(set), defaultdict(set)
+    for n, t in rows:
+        if None not in (n, t):
+            held[n].add(t)
+            holders[t].add(n)
+    usual = sum(n < 9 for n in held) / len(held)
+    weight = {
+        t: math.log((sum(n < 9 for n in ns) + ORDINARY_MEMBERS * usual) / (len(ns) + ORDINARY_MEMBERS) / usual)
+        for t, ns in holders.items()
+    }
+    traits = spark.createDataFrame(rows + rows[:30], "n int, t string")
+    found = {r.n: (r.score, r.traits) for r in resemblance(traits, spark.createDataFrame(group, "n int"), "n", "t").collect()}
+    assert found.keys() == {n for n in held if n >= 9}
+    for n, (score, count) in found.items():
+        assert score == pytest.approx(sum(weight[t] for t in held[n])) and count == len(held[n])
+    nobody = resemblance(traits, spark.createDataFrame([], "n int"), "n", "t").collect()
+    assert len(nobody) == len(held) and {r.score for r in nobody} == {0.0}
+
+
+def test_hidden_buyers_are_found_by_their_traits(spark):
+    rng = random.Random(7)
+    # One account in ten buys; buyers like the first traits, and every second buyer is hidden.
+    likes = lambda buys: {f"t{int(rng.triangular(0, 60, 0 if buys else 60))}" for _ in range(12)}
+    traits = [(n, t) for n in range(2000) for t in likes(n % 10 == 0)]
+    known = spark.createDataFrame([(n,) for n in range(0, 2000, 20)], "n int")
+    best = resemblance(spark.createDataFrame(traits, "n int, t string"), known, "n", "t").orderBy("score", ascending=False)
+    assert sum(r.n % 10 == 0 for r in best.limit(100).collect()) >= 80
+
+
+def test_lookalikes_are_no_buyers_and_come_best_first(spark, sf001, odd):
+    found = audiences.lookalike_audience(spark, sf001, size=50).collect()
+    assert len(found) == 50 and [r.score for r in found] == sorted((r.score for r in found), reverse=True)
+    every = audiences.lookalike_audience(spark, sf001).collect()
+    assert every[:50] == found and len({r.account for r in every}) == len(every)
+    assert not {r.account for r in every} & {"", "nobody", None}
+    assert len(audiences.lookalike_audience(spark, odd, advertiser="unknown").collect()) == 0
