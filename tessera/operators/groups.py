@@ -41,9 +41,8 @@ def linked_groups(links: DataFrame, one: str, other: str) -> DataFrame:
     before, now = None, state(pointers)
     while now != before:
         targets = pointers.groupBy(F.col("high").alias("at")).agg(F.min("low").alias("least"))
-        moved = stored(
-            pointers.join(targets, F.col("low") == F.col("at"), "left")
-            .select("high", F.coalesce("least", "low").alias("low"))
+        moved = pointers.join(targets, F.col("low") == F.col("at"), "left").select(
+            "high", F.coalesce("least", "low").alias("low")
         )
         targets = moved.groupBy("high").agg(F.min("low").alias("least"))
         pointers = stored(
