@@ -32,6 +32,7 @@ def resemblance(traits: DataFrame, group: DataFrame, member: str, trait: str) ->
     usual = held.select(member, "__in").distinct().agg(F.avg(F.col("__in").cast("int"))).first()[0] or 0.0
     part = (F.count_if("__in") + ORDINARY_MEMBERS * usual) / (F.count("*") + ORDINARY_MEMBERS)
     weights = held.groupBy(trait).agg((F.log(part / usual) if usual else F.lit(0.0)).alias("__weight"))
+    # Rounded, because the order in which a sum is taken changes its last digits.
     return held.where(~F.col("__in")).join(weights, trait).groupBy(member).agg(
-        F.sum("__weight").alias("score"), F.count("*").alias("traits")
+        F.round(F.sum("__weight"), 9).alias("score"), F.count("*").alias("traits")
     )

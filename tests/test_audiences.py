@@ -109,7 +109,7 @@ def test_resemblance_equals_a_plain_count(spark):
     found = {r.n: (r.score, r.traits) for r in resemblance(traits, spark.createDataFrame(group, "n int"), "n", "t").collect()}
     assert found.keys() == {n for n in held if n >= 9}
     for n, (score, count) in found.items():
-        assert score == pytest.approx(sum(weight[t] for t in held[n])) and count == len(held[n])
+        assert score == pytest.approx(sum(weight[t] for t in held[n]), abs=1e-8) and count == len(held[n])
     nobody = resemblance(traits, spark.createDataFrame([], "n int"), "n", "t").collect()
     assert len(nobody) == len(held) and {r.score for r in nobody} == {0.0}
 
