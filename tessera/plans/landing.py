@@ -10,6 +10,8 @@ rest, with a reason, to a quarantine table.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,9 +25,9 @@ from pyspark.sql.types import (
 
 from tessera.functions.time import parse_wallclock
 from tessera.session import job_database
-from tessera.sinks.tables import create_table, insert_append, overwrite_dynamic_partitions, quote
+from tessera.sinks.tables import create_table, insert_append, literal, overwrite_dynamic_partitions, quote
 from tessera.sources import warehouse
-from tessera.sources.delimited import NULL_MARKER, is_integer_text, parse_lines, read_lines, split_fields
+from tessera.sources.delimited import BYTE_ORDER_MARK, NULL_MARKER, is_integer_text, parse_lines, read_lines, split_fields
 
 
 def _field(name: str, dtype, comment: str | None = None) -> StructField:
@@ -92,29 +94,41 @@ def external_delimited_table(
 ) -> DataFrame:
     """``CREATE EXTERNAL TABLE ... LOCATION``: typed rows over files in place.
 
-    The files are registered as an external table of raw file bytes (so marks
-    and carriage returns survive) and a persistent view splits and types
-    their lines.
+    The files are registered as an external table of text lines, so several
+    tasks read a large file, and a persistent view types them. Carriage returns
+    stay, and so do byte-order marks: the view gives them back to the first
+    lines of files that have one, as ``read_lines`` does.
     Dropping either leaves the files. New files appear on the next query
     because the reader refreshes the listing first.
     """
     raw = f"{name}_lines"
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote(raw)} USING binaryFile "
-        f"OPTIONS ('recursiveFileLookup' 'true') LOCATION '{location}'"
+        f"CREATE TABLE IF NOT EXISTS {quote(raw)} (line STRING) USING text "
+        f"OPTIONS ('recursiveFileLookup' 'true', 'lineSep' '\\n') LOCATION {literal(location)}"
     )
     cols = ", ".join(
         _typed_sql(f"get(fields, {i})", f.dataType) + f" AS `{f.name}`"
         for i, f in enumerate(schema.fields)
     )
-    sep_re = sep.replace("\\", "\\\\").replace("\t", "\\t")
+    fields = f"split(line, {literal(re.escape(sep))}, -1) AS fields"
     spark.sql(
         f"""CREATE OR REPLACE VIEW {quote(name)} AS
-        SELECT {cols} FROM (
-          SELECT split(line, '{sep_re}', -1) AS fields FROM (
-            SELECT explode(split(CASE WHEN endswith(value, '\\n') THEN substring(value, 1, length(value) - 1)
-                                      ELSE value END, '\\n', -1)) AS line
-            FROM (SELECT decode(content, 'UTF-8') AS value FROM {quote(raw)} WHERE length > 0)))"""
+        WITH lines AS (
+          SELECT line, _metadata.file_path AS file, _metadata.file_block_start = 0 AS opening,
+                 _metadata.file_size AS size, monotonically_increasing_id() AS place
+          FROM {quote(raw)}
+        ), marked AS (
+          -- The text reader drops a leading mark, so these files' lines are shorter than the file.
+          SELECT file FROM lines GROUP BY file HAVING sum(octet_length(line) + 1) < max(size)
+        ), openings AS (
+          SELECT line, row_number() OVER (PARTITION BY file ORDER BY place) AS n
+          FROM lines LEFT SEMI JOIN marked USING (file) WHERE opening
+        ), whole AS (
+          SELECT line FROM lines LEFT ANTI JOIN marked ON lines.file = marked.file AND lines.opening
+          UNION ALL
+          SELECT if(n = 1, concat('{BYTE_ORDER_MARK}', line), line) FROM openings
+        )
+        SELECT {cols} FROM (SELECT {fields} FROM whole)"""
     )
     return read_external(spark, name)
 
