@@ -17,7 +17,7 @@ from tessera.functions.time import epoch_to_text as _epoch_text
 from tessera.operators.global_windows import global_row_number as _number_rows
 from tessera.operators.relational import select_except
 from tessera.operators.sampling import random_band
-from tessera.session import job_database
+from tessera.session import job_database, job_folder
 from tessera.sinks.tables import create_table, overwrite_dynamic_partitions
 from tessera.sources import warehouse
 
@@ -195,64 +195,72 @@ FROM (SELECT DISTINCT dt FROM ad_impressions)
 """
 
 
-def _checked(imps: DataFrame) -> DataFrame:
-    event_day = epoch_to_day("impress_time")
-    return imps.select(
-        "*",
-        (event_day < F.col("dt")).alias("__late"),
-        (event_day > F.col("dt")).alias("__early"),
-    )
-
-
 def impression_log_validation(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Per load day: rows, distinct impressions, repeats, late and early rows, gaps.
 
     Repeated copies (every copy after the first of an impression) and late
     rows are also written, with their reason, to a quarantine table.
+
+    The log is read twice: once in the few columns that the checks need, to
+    store one line for each impression, and once whole, to fetch the bad rows.
     """
-    imps = _checked(warehouse.impressions(spark, folder))
-    anonymous = F.col("user_pin").isNull() | F.col("user_pin").isin("", "nobody")
-    no_device = F.col("device_id").isNull() | (F.col("device_id") == "")
-    report = imps.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("imp_id").alias("distinct_imps"),
-        F.sum(F.col("__late").cast("long")).alias("late"),
-        F.sum(F.col("__early").cast("long")).alias("early"),
-        F.sum(anonymous.cast("long")).alias("anonymous"),
-        F.sum(no_device.cast("long")).alias("no_device"),
-    ).select(
-        "dt", "rows", "distinct_imps", (F.col("rows") - F.col("distinct_imps")).alias("repeated"),
-        "late", "early", "anonymous", "no_device",
-    )
+    imps = warehouse.impressions(spark, folder)
     if quarantine is None:
         quarantine = f"{job_database(spark, 'impression_log_validation')}.impression_quarantine"
-    write_impression_quarantine(imps, quarantine)
-    return report
+    seen = store_impression_checks(imps)
+    write_impression_quarantine(imps, seen, quarantine)
+    return seen.groupBy("dt").agg(
+        F.sum("copies").alias("rows"),
+        F.count("*").alias("distinct_imps"),
+        (F.sum("copies") - F.count("*")).alias("repeated"),
+        *[F.sum(check).alias(check) for check in ("late", "early", "anonymous", "no_device")],
+    )
+
 
+def store_impression_checks(imps: DataFrame) -> DataFrame:
+    """Each day's impressions with their copies and how many of these fail each check, stored.
 
-def write_impression_quarantine(checked: DataFrame, table: str) -> None:
+    Impressions with several copies lie in a partition of their own
+    (``is_repeated``), so that readers of them know how few they are.
+    """
+    event_day = epoch_to_day("impress_time")
+    checks = {
+        "late": event_day < F.col("dt"),
+        "early": event_day > F.col("dt"),
+        "anonymous": F.col("user_pin").isNull() | F.col("user_pin").isin("", "nobody"),
+        "no_device": F.col("device_id").isNull() | (F.col("device_id") == ""),
+    }
+    seen = imps.groupBy("dt", "imp_id").agg(
+        F.count("*").alias("copies"), *[F.count_if(failed).alias(name) for name, failed in checks.items()]
+    ).withColumn("is_repeated", F.col("copies") > 1)
+    stored = job_folder(imps.sparkSession, "impression_checks")
+    seen.write.partitionBy("is_repeated").parquet(stored)
+    return imps.sparkSession.read.schema(seen.schema).parquet(stored)
+
+
+def write_impression_quarantine(imps: DataFrame, seen: DataFrame, table: str) -> None:
     """Write repeated copies and late rows, with a reason, partitioned by load day.
 
-    Repeats are found from impression ids alone: a count per id (partially
-    aggregated, so only ids and counts are shuffled) picks the few repeated
-    ids, whose rows are then fetched by a join and written once per extra
-    copy. Late rows need no shuffle at all.
+    ``seen`` is what ``store_impression_checks`` returned. A row that is late
+    and a repeated copy stands there once for each reason.
     """
-    cols = [c for c in checked.columns if not c.startswith("__")]
-    data_cols = [c for c in cols if c != "dt"]
-    repeated_ids = (
-        checked.groupBy("imp_id").agg(F.count(F.lit(1)).alias("__copies")).where(F.col("__copies") > 1)
-    )
+    spark, data_cols = imps.sparkSession, [c for c in imps.columns if c != "dt"]
+    repeated = seen.where("is_repeated").select("dt", "imp_id", F.col("copies").alias("__copies"))
+    is_late = epoch_to_day("impress_time") < F.col("dt")
+    stored = job_folder(spark, "bad_impressions")
+    imps.join(repeated, ["dt", "imp_id"], "left").withColumn("__late", is_late).where(
+        F.col("__late") | F.col("__copies").isNotNull()
+    ).write.parquet(stored)
+    bad = spark.read.parquet(stored)
     # Copies of an impression are identical rows: keep one and repeat it.
     extra = (
-        checked.select(*cols).join(repeated_ids, "imp_id").dropDuplicates(["imp_id"])
+        bad.where("__copies is not null").dropDuplicates(["dt", "imp_id"])
         .withColumn("__n", F.explode(F.sequence(F.lit(2), F.col("__copies"))))
         .select(*data_cols, F.lit("repeated").alias("reason"), "dt")
     )
-    late = checked.where(F.col("__late")).select(*data_cols, F.lit("late").alias("reason"), "dt")
-    bad = extra.unionByName(late)
-    create_table(checked.sparkSession, table, bad.schema, partition_by=["dt"])
-    overwrite_dynamic_partitions(bad, table)
+    rows = extra.unionByName(bad.where("__late").select(*data_cols, F.lit("late").alias("reason"), "dt"))
+    create_table(spark, table, rows.schema, partition_by=["dt"])
+    overwrite_dynamic_partitions(rows, table)
 
 
 IMPRESSION_LOG_VALIDATION_SQL = """

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import accounts, click_log, impression_log, searches
+from tessera.session import job_database
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -46,6 +47,17 @@ def test_job_matches_sql_at_sf001(spark, sf001, duck001, name, job, sql):
     assert_same_rows(job(spark, sf001), duck001, sql)
 
 
+def test_quarantine_holds_late_rows_and_copies_after_the_first(spark, odd, duck_odd):
+    table = f"{job_database(spark, 'quarantine')}.bad_impressions"
+    impression_log.impression_log_validation(spark, odd, quarantine=table)
+    assert_same_rows(spark.table(table).select("dt", "imp_id", "user_pin", "reason"), duck_odd, """
+        SELECT dt, imp_id, user_pin, 'late' AS reason FROM ad_impressions
+        WHERE strftime(to_timestamp(impress_time) AT TIME ZONE 'Asia/Shanghai', '%Y-%m-%d') < dt
+        UNION ALL
+        SELECT dt, imp_id, user_pin, 'repeated' FROM (
+          SELECT *, row_number() OVER (PARTITION BY dt, imp_id) AS copy FROM ad_impressions) WHERE copy > 1""")
+
+
 def test_reach_estimate_within_error(spark, odd, duck_odd):
     est = {r.ad_plan_id: (r.reach_est, r.imps) for r in impression_log.campaign_reach_approx(spark, odd).collect()}
     exact = duck_odd.execute(
