@@ -154,7 +154,10 @@ def create_table_like(spark: SparkSession, name: str, source: str) -> None:
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    """The partition columns of a catalog table, in order."""
+    listed = [r.col_name for r in spark.sql(f"DESCRIBE TABLE {quote(table)}").collect()]
+    # They follow the heading of a section of their own.
+    return listed[listed.index("# col_name") + 1 :] if "# Partition Information" in listed else []
 
 
 def store_bucketed(df: DataFrame, table: str, keys: Sequence[str], buckets: int, fmt: str = "parquet") -> None:
