@@ -1,12 +1,15 @@
-"""Who a visitor is and how they behave: identity groups, peaks of activity, response to repeated views."""
+"""Who a visitor is and how they behave: identity groups, peaks of activity, visits, response to repeated views."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.groups import linked_groups
 from tessera.operators.joins import ANONYMOUS_PINS
+from tessera.operators.sessions import sessions
 from tessera.operators.spans import busiest_span
 from tessera.plans.click_log import latest_click_per_id
 from tessera.session import job_database, settings
@@ -148,3 +151,51 @@ SELECT ad_plan_id, exposure, count(*) AS reached, count(*) FILTER (exposure = at
 FROM numbered LEFT JOIN answered USING (user_id, ad_plan_id)
 WHERE at_exposure IS NULL OR exposure <= at_exposure GROUP BY ad_plan_id, exposure
 """
+
+
+# What an account does in a visit, and the columns that tell it: table, account, time, id.
+DEEDS = {
+    "views": ("ad_impressions", "user_pin", "impress_time", "imp_id"),
+    "clicks": ("ad_click_log", "pin", "click_time", "click_id"),
+    "searches": ("search_log", "user_pin", "search_time", "search_id"),
+    "orders": ("sku_orders", "user_log_acct", "sale_ord_time", "sale_ord_id"),
+}
+
+
+def account_visits(spark: SparkSession, folder: str, pause: int = 1800) -> DataFrame:
+    """Each account's visits with their ad views, ad clicks, searches and paid orders.
+
+    Shows what people do in the visit in which they buy. A visit ends with a
+    pause of more than ``pause`` seconds. Repeated deliveries count once, and
+    anonymous rows, whose visits can't be told apart, are left out.
+    """
+
+    def deeds(kind: str) -> DataFrame:
+        table, account, at, key = DEEDS[kind]
+        rows = warehouse.table(spark, folder, table)
+        if kind == "orders":
+            rows = rows.where(F.col("ord_status") == "paid")
+        return rows.where(~F.col(account).isin(*ANONYMOUS_PINS)).select(
+            F.col(account).alias("account"), F.col(at).alias("at"), F.col(key).cast("string").alias("id"), F.lit(kind).alias("kind")
+        )
+
+    events = reduce(DataFrame.unionByName, map(deeds, DEEDS)).distinct()
+    return sessions(events, ["account"], "at", pause, {kind: (F.col("kind") == kind).cast("int") for kind in DEEDS})
+
+
+ACCOUNT_VISITS_SQL = f"""
+WITH events AS (
+  {" UNION ".join(
+      f"SELECT {account} AS account, {at} AS t, CAST({key} AS VARCHAR) AS id, '{kind}' AS kind FROM {table} "
+      f"WHERE {account} NOT IN ('', 'nobody')" + (" AND ord_status = 'paid'" if kind == "orders" else "")
+      for kind, (table, account, at, key) in DEEDS.items())}
+), told AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY account ORDER BY t) > 1800, true) AS opens
+  FROM events WHERE t IS NOT NULL
+), numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY account ORDER BY t RANGE UNBOUNDED PRECEDING) AS visit FROM told
+)
+SELECT account, min(t) AS started, max(t) AS ended,
+       {", ".join(f"count(*) FILTER (kind = '{kind}') AS {kind}" for kind in DEEDS)}
+FROM numbered GROUP BY account, visit
+"""

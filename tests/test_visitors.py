@@ -6,8 +6,10 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.groups import linked_groups
+from tessera.operators.sessions import sessions
 from tessera.operators.spans import busiest_span
 from tessera.plans import visitors
 from tessera.session import job_database, settings
@@ -74,6 +76,7 @@ def test_busiest_span_may_start_anywhere(spark, span):
 
 
 JOBS = {
+    "account_visits": visitors.ACCOUNT_VISITS_SQL,
     "visitor_peak_activity": visitors.VISITOR_PEAK_ACTIVITY_SQL,
     "exposure_click_response": visitors.EXPOSURE_CLICK_RESPONSE_SQL,
 }
@@ -93,3 +96,24 @@ def test_views_and_clicks_stored_by_visitor_meet_without_a_shuffle(spark, sf001)
     }):
         plan = visitors.first_responses(views, clicks)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_sessions_end_with_a_pause_longer_than_allowed(spark):
+    rng = random.Random(4)
+    # One busy key, one whose events lie exactly at and just beyond the pause, and rows without a key or a time.
+    events = [("busy", rng.randrange(40_000) ** 2 // 10_000, rng.randrange(5)) for _ in range(3000)]
+    events += [("edge", t, 1) for t in (-150, -50, 50, 150, 251, 351, 351, 452)] + [(None, 7, 2), (None, 9, 3), ("edge", None, 9)]
+    want = []
+    for key in {k for k, _, _ in events}:
+        last = None
+        for at, n in sorted((t, n) for k, t, n in events if k == key and t is not None):
+            if last is None or at - last > 100:
+                want.append([key, at, at, 0])
+            want[-1][2:] = [at, want[-1][3] + n]
+            last = at
+    rows = spark.createDataFrame(events, "who string, t long, n long")
+    found = sessions(rows, ["who"], "t", 100, {"total": F.col("n")})
+    assert found.columns == ["who", "started", "ended", "total"]
+    assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want))
+    assert len(want) > 50 and sum(w[0] == "edge" for w in want) == 3
+    assert sessions(rows.limit(0), ["who"], "t", 100, {"total": F.col("n")}).collect() == []
