@@ -36,6 +36,18 @@ CAMPAIGN_IMPRESSION_COLUMNS = (
 )
 
 
+def prune_to_rules(impressions: DataFrame, rules: DataFrame) -> tuple[DataFrame, bool]:
+    """Limit the scan to the days and plans of the rules, if there are few; also tells whether there are."""
+    if not has_at_most(rules, BROADCAST_ROUTES):
+        return impressions, False
+    usable = [r for r in rules.collect() if None not in r]
+    if not usable:
+        return impressions.limit(0), True
+    lo, hi = min(r["dt_from"] for r in usable), max(r["dt_to"] for r in usable)
+    plans = sorted({r["ad_plan_id"] for r in usable})
+    return impressions.where(F.col("dt").between(lo, hi) & F.col("ad_plan_id").isin(plans)), True
+
+
 def route_impressions(impressions: DataFrame, routes: DataFrame) -> DataFrame:
     """Every (impression, campaign) pair the routing rules assign, repeats kept.
 
@@ -48,14 +60,8 @@ def route_impressions(impressions: DataFrame, routes: DataFrame) -> DataFrame:
     pruned = impressions.where(
         (F.col("is_bill") != "1") & ((F.col("user_id") != "") | (F.col("user_pin") != ""))
     )
-    if has_at_most(rules, BROADCAST_ROUTES):
-        # The rule table is proven small: read it once to prune the impression scan.
-        usable = [r for r in rules.collect() if None not in r]
-        if not usable:
-            return impressions.limit(0).withColumn("campaign", F.lit(None).cast("string"))
-        lo, hi = min(r["dt_from"] for r in usable), max(r["dt_to"] for r in usable)
-        plans = sorted({r["ad_plan_id"] for r in usable})
-        pruned = pruned.where(F.col("dt").between(lo, hi) & F.col("ad_plan_id").isin(plans))
+    pruned, few = prune_to_rules(pruned, rules)
+    if few:
         rules = F.broadcast(rules)
     r = rules.alias("r")
     i = pruned.alias("i")
@@ -239,23 +245,23 @@ def multi_table_insert(
     replaced, also when nothing matches; other partitions stay.
     """
     database = database or job_database(spark, "multi_table_insert")
-    # A campaign has a rule or two, so the rules become part of the scan's filter.
-    rules = warehouse.campaign_routes(spark, folder).where(F.col("campaign").isin(*campaigns)).collect()
+    rules = warehouse.campaign_routes(spark, folder).where(F.col("campaign").isin(*campaigns)).select(
+        "campaign", "advertise_pin", "ad_plan_id", "dt_from", "dt_to"
+    )
+    named = warehouse.impressions(spark, folder).where((F.col("user_id") != "") | (F.col("user_pin") != ""))
+    log, few = prune_to_rules(named, rules)
+    # All rules of a plan in one row, so that no impression is doubled by the join.
+    by_plan = rules.groupBy("advertise_pin", "ad_plan_id").agg(
+        F.collect_set(F.struct("campaign", "dt_from", "dt_to")).alias("rules")
+    )
 
     def matches(campaign: str) -> Column:
-        found = F.lit(False)
-        for r in rules:
-            if r.campaign == campaign:
-                found = found | (
-                    (F.col("advertise_pin") == F.lit(r.advertise_pin)) & (F.col("ad_plan_id") == F.lit(r.ad_plan_id))
-                    & F.col("dt").between(F.lit(r.dt_from), F.lit(r.dt_to))
-                )
-        return found
+        holds = lambda r: (r.campaign == campaign) & F.col("dt").between(r.dt_from, r.dt_to)
+        return F.coalesce(F.exists("rules", holds), F.lit(False))
 
     converted = {"impress_time": F.col("impress_time").try_cast("int"), "ad_plan_id": F.col("ad_plan_id").cast("string")}
     source = (
-        warehouse.impressions(spark, folder)
-        .where((F.col("user_id") != "") | (F.col("user_pin") != ""))
+        log.join(F.broadcast(by_plan) if few else by_plan, ["advertise_pin", "ad_plan_id"])
         .where(matches(campaigns[0]) | matches(campaigns[1]))
         .select(
             *[converted.get(c, F.col(c)).alias(c) for c in CAMPAIGN_IMPRESSION_COLUMNS],

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import campaigns
@@ -50,7 +51,9 @@ def test_multi_insert_keeps_other_partitions(spark, odd, duck_odd):
     assert_same_rows(out.where("campaign != 'legacy'"), duck_odd, campaigns.CAMPAIGN_MULTI_INSERT_SQL)
 
 
-def test_one_read_feeds_two_partitions_and_a_table(spark, odd, duck_odd):
+@pytest.mark.parametrize("few_rules", [10_000, 0])
+def test_one_read_feeds_two_partitions_and_a_table(spark, odd, duck_odd, monkeypatch, few_rules):
+    monkeypatch.setattr(campaigns, "BROADCAST_ROUTES", few_rules)
     db = job_database(spark, "multi_table_test")
     assert_same_rows(campaigns.multi_table_insert(spark, odd, database=db), duck_odd, campaigns.MULTI_TABLE_INSERT_SQL)
     before = spark.table(f"{db}.campaign_imp").count()
