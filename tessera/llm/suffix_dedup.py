@@ -21,7 +21,9 @@ by the string length, so only suffixes at content-chosen anchors are sorted:
 5. The covered ranges return to their chunk, which cuts them out of its texts.
 
 Chunks and buckets grow in number, not in size, with the corpus. A passage held
-by a third of all documents reaches a bucket once per chunk.
+by many documents reaches a bucket once per chunk where its surroundings are the
+same. Near its edges, where each document goes on in its own way, it does so once
+per document.
 """
 
 from __future__ import annotations
