@@ -382,10 +382,14 @@ def campaign_audience_extract(
     spark: SparkSession, folder: str, advertiser: int = 3101313,
     plans: tuple[int, ...] = (510000298130, 510001137106),
     packages: tuple[int, ...] = (435691, 438423, 441699, 445727),
-    day_from: str = "2021-10-01", day_to: str = "2021-12-31",
+    day_from: str = "2021-10-01", day_to: str = "2021-12-31", table: str | None = None,
 ) -> DataFrame:
-    """``CREATE TABLE IF NOT EXISTS ... AS SELECT``: one advertiser's audience impressions."""
-    table = f"{job_database(spark, 'campaign_audience_extract')}.audience_impressions"
+    """``CREATE TABLE IF NOT EXISTS ... AS SELECT``: one advertiser's audience impressions.
+
+    If ``table`` exists, it is returned as it is.
+    """
+    if table is None:
+        table = f"{job_database(spark, 'campaign_audience_extract')}.audience_impressions"
     rows = warehouse.impressions(spark, folder).where(
         (F.col("advertiser_id") == advertiser)
         & F.col("ad_plan_id").isin(list(plans))
@@ -433,10 +437,12 @@ def sample_rtb_impressions(
 
 def impression_order_daily_partitions(
     spark: SparkSession, folder: str, day_from: str = "2021-11-01", day_to: str = "2021-11-30",
-    window_days: int = 7,
+    window_days: int = 7, table: str | None = None,
 ) -> DataFrame:
     """Rebuild day partitions pairing accounts' impressions with orders in the next week.
 
+    Days of ``table`` that get no new rows stay as they are.
+
     The band condition (order day within a week of the impression day) is
     turned into equality: each distinct impression is expanded to its
     ``window_days + 1`` candidate days and joined on (account, day), so a hot
@@ -461,7 +467,8 @@ def impression_order_daily_partitions(
         "user_pin", "impress_time", "impress_dt", "user_log_acct", orders["sale_ord_dt"], "item_sku_id",
         F.col("impress_dt").alias("dt"),
     )
-    table = f"{job_database(spark, 'impression_order_daily_partitions')}.impression_orders"
+    if table is None:
+        table = f"{job_database(spark, 'impression_order_daily_partitions')}.impression_orders"
     create_table(spark, table, pairs.schema, partition_by=["dt"])
     overwrite_dynamic_partitions(pairs, table)
     return spark.table(table)

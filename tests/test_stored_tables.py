@@ -1,11 +1,13 @@
 import math
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import UnboundedScanError
 from tessera.plans import stored_tables as st
+from tessera.session import job_database
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -100,3 +102,44 @@ def test_moved_columns_keep_their_values(spark, odd):
     clicks = spark.read.parquet(f"{odd}/ad_click_log.parquet")
     counts = clicks.agg(*[F.count(c).alias(c) for c in clicks.columns]).first().asDict()
     assert {r.col_name: r.filled for r in got} == counts
+
+
+def test_clustered_files_hold_whole_groups_in_order(spark, odd):
+    table = st.clustered_device_overwrite(spark, odd)
+    home, rows = {}, 0
+    for path in table.inputFiles():
+        held = pq.read_table(path.removeprefix("file:"), columns=["pin", "device_type", "update_time"]).to_pylist()
+        rows += len(held)
+        assert all(home.setdefault((r["pin"], r["device_type"]), path) == path for r in held)
+        # Later times first among equal devices; a missing device comes before all others.
+        held_order = [(r["device_type"] is not None, r["device_type"] or "", r["update_time"]) for r in held]
+        assert held_order == sorted(sorted(held_order, key=lambda r: r[2], reverse=True), key=lambda r: r[:2])
+    assert rows == spark.read.parquet(f"{odd}/ad_click_log.parquet").count()
+
+
+def test_view_is_stored_and_shows_later_rows(spark, odd):
+    known = {r[0] for r in spark.sql("SHOW DATABASES").collect()}
+    n = st.cte_view(spark, odd).count()
+    (database,) = {r[0] for r in spark.sql("SHOW DATABASES").collect()} - known
+    view = f"{database}.searches_of_day"
+    more = spark.newSession().table(view)
+    assert more.count() == n > 0
+    spark.read.parquet(f"{odd}/search_log.parquet").where("dt = '2021-11-11'").write.insertInto(f"{database}.search_log")
+    assert spark.newSession().table(view).count() == 2 * n
+
+
+def test_extract_leaves_an_existing_table_alone(spark, odd):
+    table = f"{job_database(spark, 'extract')}.audience"
+    first = st.campaign_audience_extract(spark, odd, day_to="2021-10-01", table=table).count()
+    assert st.campaign_audience_extract(spark, odd, table=table).count() == first < st.campaign_audience_extract(spark, odd).count()
+
+
+def test_rebuilt_days_leave_others_alone(spark, odd):
+    table = f"{job_database(spark, 'rebuild')}.impression_orders"
+    before = st.impression_order_daily_partitions(spark, odd, table=table).collect()
+    after = st.impression_order_daily_partitions(
+        spark, odd, "2021-11-10", "2021-11-20", window_days=0, table=table
+    ).collect()
+    outside = lambda rows: sorted(r for r in rows if not "2021-11-10" <= r.dt <= "2021-11-20")
+    assert outside(after) == outside(before) != []
+    assert len(after) < len(before)
