@@ -143,14 +143,20 @@ def hash_runs(length: int, buckets: int) -> Callable:
 def repeated_hashes(key: tuple, table: pa.Table) -> pa.Table:
     """Of each chunk's hashes, those that two documents of the corpus hold."""
     runs = [np.frombuffer(x.as_buffer(), np.uint32) for x in table["hashes"]]
-    value, count = np.unique(np.concatenate(runs), return_counts=True)
-    value = value[count > 1]
-    kept = [np.intersect1d(x, value) for x in runs]
+    # All runs are looked up at once: their number grows with the corpus, and so does that of the buckets.
+    hashes, cuts = np.concatenate(runs), np.r_[0, np.cumsum([len(x) for x in runs])]
+    value, count = np.unique(hashes, return_counts=True)
+    keep = np.isin(hashes, value[count > 1])
+    # A chunk sends a hash twice if two of its own documents hold it; it gets it back once.
+    second = np.r_[False, hashes[1:] == hashes[:-1]]
+    second[cuts[:-1][cuts[:-1] < len(hashes)]] = False
+    keep &= ~second
+    cuts = np.r_[0, np.cumsum(keep)][cuts]
     return pa.table({
         "chunk": table["chunk"],
         "bucket": table["bucket"],
-        "hashes": pa.array([x.tobytes() for x in kept], pa.binary()),
-    }).filter(pa.array([len(x) > 0 for x in kept], pa.bool_()))
+        "hashes": binary_column(hashes[keep].view(np.uint8), cuts * 4),
+    }).filter(pa.array(np.diff(cuts) > 0))
 
 
 def suffix_runs(length: int, buckets: int) -> Callable:
@@ -306,14 +312,16 @@ def merge_bucket(length: int) -> Callable:
         """Merge the runs of one bucket and send each chunk its covered spans."""
         get = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
         shared = get("shared", np.uint8)
-        decoded = [decode_run(s, f, width) for s, f in zip(shared, get("suffixes", ">u8"))]
-        merged = merge_runs([(s.tolist(), d.tolist()) for s, d in zip(shared, decoded)])
         start = np.r_[0, np.cumsum([len(s) for s in shared])]
+        # Every run begins with a whole row, so all of them decode as one.
+        shared = np.concatenate(shared)
+        decoded = decode_run(shared, np.concatenate(get("suffixes", ">u8")), width)
+        merged = merge_runs([(shared[a:b].tolist(), decoded[a:b].tolist()) for a, b in zip(start, start[1:])])
         order = np.fromiter((start[r] + i for r, i in merged), np.int64, start[-1])
         before = np.concatenate(get("before", ">u8")).reshape(-1, back)
         place = np.concatenate(get("place", np.int64)).reshape(-1, 4)
         spans = np.zeros((len(order), 2), np.int64)
-        spans[order] = covered_spans(np.concatenate(decoded)[order], before[order], place[order], length)
+        spans[order] = covered_spans(decoded[order], before[order], place[order], length)
         out = []
         for i, known in enumerate(get("spans", np.int64)):
             own = spans[start[i] : start[i + 1]]

@@ -6,10 +6,12 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -81,6 +83,24 @@ def test_repeated_passages(docs, rows):
     assert cut.columns == docs.columns and cut.where(~F.is_valid_utf8("text")).count() == 0
 
 
+def test_repeated_hashes_take_no_longer_in_many_runs():
+    """Each bucket gets a run from every chunk, so the time must follow the hashes and not the runs."""
+    hashes = np.random.default_rng(3).integers(0, 60_000, 100_000).astype(np.uint32)
+    value, count = np.unique(hashes, return_counts=True)
+    often = set(value[count > 1].tolist())
+    seconds = {}
+    for n in (10, 2_000):
+        runs = [np.sort(x) for x in np.array_split(hashes, n)]
+        table = pa.table({"bucket": [0] * n, "chunk": list(range(n)), "hashes": [x.tobytes() for x in runs]})
+        begin = time.process_time()
+        got = suffix_dedup.repeated_hashes((), table).to_pylist()
+        seconds[n] = time.process_time() - begin
+        kept = {r["chunk"]: np.frombuffer(r["hashes"], np.uint32).tolist() for r in got}
+        wanted = {i: sorted(often & set(x.tolist())) for i, x in enumerate(runs)}
+        assert kept == {i: x for i, x in wanted.items() if x}
+    assert seconds[2_000] < 10 * seconds[10] + 0.5
+
+
 def test_near_duplicates(docs, rows):
     sets = []
     for _, t, *_ in rows:
