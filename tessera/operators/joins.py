@@ -19,6 +19,12 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def broadcast_up_to(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """``df``, marked for a broadcast if it has no more than ``max_rows`` rows, and whether it is."""
+    is_small = has_at_most(df, max_rows)
+    return (F.broadcast(df) if is_small else df), is_small
+
+
 ANONYMOUS_PINS = ("", "nobody")
 
 

@@ -314,15 +314,18 @@ def click_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
 
     The table is partitioned by the load day of each click's current
     version, so a day's merge rewrites only the days holding clicks it
-    supersedes plus its own day, not the whole table. The day list comes from
-    the partition values (a calendar's worth), not from the rows.
+    supersedes plus its own day, not the whole table. The log is laid out by
+    day first, so that each merge reads its own day only.
     """
     table = f"{job_database(spark, 'click_upsert_merge')}.clicks"
     clicks = warehouse.clicks(spark, folder).select(*CLICK_COLUMNS)
     versions.create_versioned_table(spark, table, clicks.schema, ["dt"])
-    days = [r.dt for r in clicks.select("dt").distinct().orderBy("dt").collect()]
+    by_day = job_folder(spark, "clicks_by_day")
+    cluster_for_partitions(clicks, ["dt"]).write.partitionBy("dt").parquet(by_day)
+    increments = spark.read.schema(clicks.schema).parquet(by_day)
+    days = [r.dt for r in increments.select("dt").distinct().orderBy("dt").collect()]
     for day in days:
-        merge_latest(spark, table, clicks.where(F.col("dt") == day), "click_id", "update_time")
+        merge_latest(spark, table, increments.where(F.col("dt") == day), "click_id", "update_time")
     return spark.table(table)
 
 

@@ -1,8 +1,9 @@
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tessera.session import job_database
+from tessera.session import job_database, settings
 from tessera.sinks.tables import create_table, store_bucketed
 from tessera.tables import compaction, inspection, maintenance, versions
 from tessera.tables.merge import merge_latest
@@ -43,6 +44,23 @@ def test_merge_keeps_latest_and_is_idempotent(spark):
     assert _state(spark, table) == want
 
 
+def test_merge_looks_the_table_up_where_it_lies(spark, monkeypatch):
+    """Of the table, only rows that the increment names may be shuffled."""
+    clicks = spark.createDataFrame(ROWS, SCHEMA)
+    table, plans, parquet = _table(spark), [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        parquet(writer, *args, **options)
+
+    merge_latest(spark, table, clicks.where("dt = '2021-09-01'"), "click_id", "update_time")
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge_latest(spark, table, clicks.where("dt = '2021-09-02'"), "click_id", "update_time")
+    assert "BroadcastHashJoin" in plans[0] and "LeftSemi" in plans[0]
+    assert [r[2] for r in _state(spark, table)] == ["a2", "b", "c"]
+
+
 def test_merge_that_fails_leaves_table_as_it_was(spark):
     clicks = spark.createDataFrame(ROWS, SCHEMA)
     table = _table(spark)
