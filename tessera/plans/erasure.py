@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import ANONYMOUS_PINS
-from tessera.session import job_database
+from tessera.operators.joins import ANONYMOUS_PINS, broadcast_up_to
+from tessera.session import job_database, job_folder
 from tessera.sinks.tables import cluster_for_partitions, partition_columns
 from tessera.sources import warehouse
 from tessera.tables import versions
 
 LISTS = "/landing/account_list/"
 
+# A longer list meets the tables in shuffle joins; one of this length takes about 200 MB of an executor.
+BROADCAST_ACCOUNTS = 2_000_000
+
 # Each table that names accounts, the column that does, and the columns that part the table.
 NAMING_TABLES = {
     "ad_impressions": ("user_pin", ("dt",)),
@@ -46,11 +49,13 @@ def erase_accounts(spark: SparkSession, table: str, account: str, listed: DataFr
     Only partitions that hold such rows are rewritten, and all are replaced in
     one step: a failure leaves the table as it was. Emptied partitions stay.
     Rows without an account stay, and a second run finds nothing to do.
+    With a list of up to ``BROADCAST_ACCOUNTS`` no row is shuffled: each file
+    lies in one partition, and so does what is left of it.
     """
     rows = spark.table(table)
     parts = partition_columns(spark, versions.current_version(spark, table))
     is_listed = plain_account(F.col(f"`{account}`")) == F.col("__listed")
-    names = listed.select(F.col("account").alias("__listed"))
+    names, is_short = broadcast_up_to(listed.select(F.col("account").alias("__listed")), BROADCAST_ACCOUNTS)
     # One row for each partition, as in the catalog's own listing.
     touched = [tuple(r) for r in rows.join(names, is_listed, "left_semi").groupBy(*parts).agg(F.count("*")).collect()]
     touched = [values[:-1] for values in touched if values[-1]]
@@ -59,7 +64,8 @@ def erase_accounts(spark: SparkSession, table: str, account: str, listed: DataFr
     for place, part in enumerate(parts):
         rows = rows.where(F.col(part).isin(sorted({values[place] for values in touched})))
     rest = rows.join(names, is_listed, "left_anti")
-    versions.replace_partitions(spark, table, cluster_for_partitions(rest, parts), touched, keep_emptied=True)
+    rest = rest if is_short else cluster_for_partitions(rest, parts)
+    versions.replace_partitions(spark, table, rest, touched, keep_emptied=True)
 
 
 def account_erasure(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +74,10 @@ def account_erasure(spark: SparkSession, folder: str) -> DataFrame:
     ``erased`` is counted before the deletion and ``rows_after`` in the table
     read back, so the three counts check each other.
     """
-    listed = listed_accounts(warehouse.landed_text(spark, folder))
+    stored = job_folder(spark, "listed_accounts")
+    listed_accounts(warehouse.landed_text(spark, folder)).write.parquet(stored)
+    listed = spark.read.parquet(stored)
+    names, _ = broadcast_up_to(listed, BROADCAST_ACCOUNTS)
     database = job_database(spark, "account_erasure")
     report = []
     for name, (account, parts) in NAMING_TABLES.items():
@@ -77,7 +86,7 @@ def account_erasure(spark: SparkSession, folder: str) -> DataFrame:
         versions.create_versioned_table(spark, table, rows.schema, parts)
         versions.replace_partitions(spark, table, cluster_for_partitions(rows, parts))
         is_listed = plain_account(F.col(account)) == F.col("account")
-        before, erased = spark.table(table).count(), spark.table(table).join(listed, is_listed, "left_semi").count()
+        before, erased = spark.table(table).count(), spark.table(table).join(names, is_listed, "left_semi").count()
         erase_accounts(spark, table, account, listed)
         report.append((name, before, erased, spark.table(table).count()))
     return spark.createDataFrame(report, "table_name string, rows_before long, erased long, rows_after long")

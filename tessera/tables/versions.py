@@ -54,7 +54,7 @@ def replace_partitions(
     old = current_version(spark, name)
     parts, fmt, schema = partition_columns(spark, old), table_format(spark, old), spark.table(old).schema
     written = job_folder(spark, "version")
-    rows.select(*schema.names).write.format(fmt).partitionBy(*parts).save(written)
+    rows.select(*schema.names).write.format(fmt).option("compression", "zstd").partitionBy(*parts).save(written)
     added = partition_folders(spark.read.format(fmt).schema(schema).load(written), parts)
     gone = set(replaced) | set(added)
     kept = {values: folder for values, folder in partition_folders(spark.table(old), parts).items() if values not in gone}

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from tessera.plans import erasure
-from tessera.session import job_database
+from tessera.session import job_database, settings
 from tessera.tables import versions
 from tests.oracle import assert_same_rows
 
@@ -42,6 +42,27 @@ def test_erasure_rewrites_only_what_holds_the_accounts(spark, parts):
     assert versions.current_version(spark, name) == version
 
 
+@pytest.mark.parametrize("longest", [10, 1])
+def test_a_short_list_is_erased_without_moving_rows(spark, monkeypatch, longest):
+    name = f"{job_database(spark, 'erasure')}.t"
+    rows = spark.createDataFrame(ROWS, "n int, who string, dt string")
+    versions.create_versioned_table(spark, name, rows.schema, ("dt",))
+    versions.replace_partitions(spark, name, rows)
+    plans, replace = [], versions.replace_partitions
+
+    def noting(spark, name, rows, *args, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(spark, name, rows, *args, **options)
+
+    monkeypatch.setattr(versions, "replace_partitions", noting)
+    monkeypatch.setattr(erasure, "BROADCAST_ACCOUNTS", longest)
+    listed = spark.createDataFrame([("anna",), ("ben",)], "account string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        erasure.erase_accounts(spark, name, "who", listed)
+    assert ("Exchange hashpartitioning" in plans[0]) == (longest == 1)
+    assert sorted(r.n for r in spark.table(name).collect()) == [4, 5, 6, 7]
+
+
 def test_erasure_report_matches_its_sql(spark, sf001, odd, duck001, duck_odd):
     assert_same_rows(erasure.account_erasure(spark, sf001), duck001, erasure.ACCOUNT_ERASURE_SQL)
     assert_same_rows(erasure.account_erasure(spark, odd), duck_odd, erasure.ACCOUNT_ERASURE_SQL)
