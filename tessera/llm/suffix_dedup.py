@@ -44,6 +44,8 @@ ANCHOR_BYTES = 20
 CHUNK_BYTES = 8 << 20
 # Bytes hashed at a time, so that the temporary arrays stay in the processor's cache.
 SLICE = 1 << 17
+# Anchors whose surroundings are gathered at a time: each takes a kilobyte until they are packed into words.
+GATHERED = 1 << 13
 NO_ID = np.iinfo(np.int64).max
 WORD = 8
 
@@ -106,13 +108,23 @@ def _context(data: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray
     return out.view(">u8")
 
 
+def _contexts(data: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> np.ndarray:
+    """Of each anchor, the words of the ``length`` bytes from it on and of those before it that a window can hold."""
+    back = length - ANCHOR_BYTES
+    words = np.empty((len(at), -(-length // WORD) - (-back // WORD)), ">u8")
+    for a in range(0, len(at), GATHERED):
+        near = [x[a : a + GATHERED] for x in (at, low, high)]
+        words[a : a + GATHERED] = np.hstack([_context(data, *near, length, 1), _context(data, *near, back, -1)])
+    return words
+
+
 def _common(rows: np.ndarray) -> np.ndarray:
     """Bytes that each row of words shares with the row before; 0 for the first."""
     out = np.zeros(len(rows), np.int64)
-    if len(rows) > 1:
-        text = np.ascontiguousarray(rows, ">u8").view(np.uint8)
+    for a in range(1, len(rows), SLICE):
+        text = np.ascontiguousarray(rows[a - 1 : a + SLICE], ">u8").view(np.uint8)
         differs = text[1:] != text[:-1]
-        out[1:] = np.where(differs.any(1), differs.argmax(1), text.shape[1])
+        out[a : a + SLICE] = np.where(differs.any(1), differs.argmax(1), text.shape[1])
     return out
 
 
@@ -179,8 +191,7 @@ def suffix_runs(length: int, buckets: int) -> Callable:
         text = np.searchsorted(offsets, at, side="right") - 1
         low, high, ids = offsets[text], offsets[text + 1], _ids(table)[text]
         back = length - ANCHOR_BYTES
-        after, before = _context(data, at, low, high, length, 1), _context(data, at, low, high, back, -1)
-        words = np.hstack([after, before])
+        words, width = _contexts(data, at, low, high, length), -(-length // WORD)
         order = np.lexsort((ids, *words.T[::-1], bucket))
         at, bucket, ids, words, low, high = (x[order] for x in (at, bucket, ids, words, low, high))
         # Equal contexts: later documents are covered by the first one here and need no further look.
@@ -191,7 +202,7 @@ def suffix_runs(length: int, buckets: int) -> Callable:
         known = repeat & (left + right >= length)
         spans = np.stack([at - left, at + right], 1)[known].astype(np.int64)
         at, bucket, ids, words, left, right = (x[~repeat] for x in (at, bucket, ids, words, left, right))
-        after, before = words[:, : after.shape[1]], words[:, after.shape[1] :].astype(">u8")
+        after, before = words[:, :width], words[:, width:].astype(">u8")
         first, count = _split(bucket)
         shared = _common(after) // WORD
         shared[first] = 0
@@ -228,17 +239,18 @@ def decode_run(shared: np.ndarray, fresh: np.ndarray, width: int) -> np.ndarray:
     return np.take_along_axis(rows, source, axis=0)
 
 
-def merge_runs(runs: list[tuple[list[int], list[list[int]]]]) -> Iterator[tuple[int, int]]:
+def merge_runs(runs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int]]:
     """Merge sorted runs with a loser tree; yields (run, index) in order.
 
-    A run is (words shared with the row before, rows of words). Each head
+    A run is (words shared with the row before, rows of words). Only the heads
+    of the runs are Python numbers, which take several times the room. Each head
     carries the number of words it shares with the last winner. The head that
     shares more is smaller; only heads that share equally many are compared,
     from the first word not known to be equal.
     """
     k = len(runs)
     shared, index = [0] * k, [0] * k
-    heads = [rows[0] for _, rows in runs]
+    heads = [rows[0].tolist() for _, rows in runs]
     width = len(heads[0])
 
     def play(a: int, b: int) -> tuple[int, int]:
@@ -269,7 +281,7 @@ def merge_runs(runs: list[tuple[list[int], list[list[int]]]]) -> Iterator[tuple[
         known, rows = runs[winner]
         index[winner] = i = i + 1
         if i < len(rows):
-            heads[winner], shared[winner] = rows[i], known[i]
+            heads[winner], shared[winner] = rows[i].tolist(), known.item(i)
         else:
             shared[winner] = -1
         node = (winner + k) // 2
@@ -316,7 +328,7 @@ def merge_bucket(length: int) -> Callable:
         # Every run begins with a whole row, so all of them decode as one.
         shared = np.concatenate(shared)
         decoded = decode_run(shared, np.concatenate(get("suffixes", ">u8")), width)
-        merged = merge_runs([(shared[a:b].tolist(), decoded[a:b].tolist()) for a, b in zip(start, start[1:])])
+        merged = merge_runs([(shared[a:b], decoded[a:b]) for a, b in zip(start, start[1:])])
         order = np.fromiter((start[r] + i for r, i in merged), np.int64, start[-1])
         before = np.concatenate(get("before", ">u8")).reshape(-1, back)
         place = np.concatenate(get("place", np.int64)).reshape(-1, 4)
@@ -341,27 +353,35 @@ def whole_characters(kept: Column) -> Column:
     return F.when(F.is_valid_utf8(kept.cast("string")), kept.cast("string")).otherwise(repaired.cast("string"))
 
 
+def removed_runs(spans: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and text of each maximal run of bytes that spans cover; each span lies in one text."""
+    start, end = spans[np.argsort(spans[:, 0], kind="stable")].T
+    text = np.searchsorted(offsets, start, side="right") - 1
+    reach = np.maximum.accumulate(end)
+    first = np.flatnonzero(np.r_[True, (start[1:] > reach[:-1]) | (text[1:] != text[:-1])][: len(start)])
+    last = first + np.diff(np.r_[first, len(start)]) - 1
+    return start[first], reach[last], text[first]
+
+
 def cut_spans(key: tuple, texts: pa.Table, spans: pa.Table) -> pa.Table:
     """The chunk's rows with what is left of each text and counts of what went."""
     table, data, offsets = _chunk_layout(texts)
-    edges = np.zeros(len(data) + 1, np.int32)
-    for x in spans["spans"]:
-        start, end = np.frombuffer(x.as_buffer(), np.int64).reshape(-1, 2).T
-        np.add.at(edges, start, 1)
-        np.add.at(edges, end, -1)
-    gone = np.cumsum(edges[:-1]) > 0
-    begins = gone & ~np.r_[False, gone[:-1]]
-    inner = offsets[:-1][offsets[:-1] < len(data)]
-    begins[inner] = gone[inner]
-    total = lambda flags: np.diff(np.r_[0, np.cumsum(flags)][offsets])
-    removed = total(gone)
+    found = [np.frombuffer(x.as_buffer(), np.int64) for x in spans["spans"]]
+    start, end, text = removed_runs(np.concatenate([np.zeros(0, np.int64), *found]).reshape(-1, 2), offsets)
+    # Runs don't overlap, so one byte for each byte of text holds the sum of their edges.
+    gone = np.zeros(len(data) + 1, np.int8)
+    gone[start] += 1
+    gone[end] -= 1
+    kept = np.cumsum(gone[:-1], dtype=np.int8) == 0
     sizes = np.diff(offsets)
+    removed = np.zeros(len(sizes), np.int64)
+    np.add.at(removed, text, end - start)
     return pa.table({
         "row": table["row"],
-        "kept": binary_column(data[~gone], np.r_[0, np.cumsum(sizes - removed)]),
+        "kept": binary_column(data[kept], np.r_[0, np.cumsum(sizes - removed)]),
         "n_bytes": sizes.astype(np.int64),
-        "n_removed": removed.astype(np.int64),
-        "n_spans": total(begins).astype(np.int64),
+        "n_removed": removed,
+        "n_spans": np.bincount(text, minlength=len(sizes)).astype(np.int64),
     })
 
 

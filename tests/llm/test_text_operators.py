@@ -7,11 +7,13 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -83,6 +85,42 @@ def test_repeated_passages(docs, rows):
     assert cut.columns == docs.columns and cut.where(~F.is_valid_utf8("text")).count() == 0
 
 
+def test_passage_removal_takes_a_small_multiple_of_its_texts_in_memory():
+    rng = np.random.default_rng(3)
+    # Made-up texts, each held by two documents, so that every anchor is a repeated one.
+    texts = [rng.integers(97, 123, 4_000, np.uint8).tobytes() for _ in range(500)]
+    docs = pa.table({"id": np.arange(1_000), "text": pa.array(texts * 2, pa.binary()), "row": np.arange(1_000)})
+    chunks = {0: docs.slice(0, 500), 1: docs.slice(500)}
+    size, key, peaks = sum(map(len, texts)), lambda n: (pa.scalar(n),), {}
+
+    def measured(step, *args):
+        tracemalloc.start()
+        out = step(*args)
+        name = step.__qualname__.split(".")[0]
+        peaks[name] = max(peaks.get(name, 0), tracemalloc.get_traced_memory()[1] / size)
+        tracemalloc.stop()
+        return out
+
+    hashes = pa.concat_tables([measured(suffix_dedup.hash_runs(50, 1), key(n), t) for n, t in chunks.items()])
+    marks = measured(suffix_dedup.repeated_hashes, key(0), hashes)
+    of = lambda table, n: table.filter(pc.equal(table["chunk"], n))
+    step = suffix_dedup.suffix_runs(50, 1)
+    runs = pa.concat_tables([measured(step, key(n), t, of(marks, n)) for n, t in chunks.items()])
+    spans = measured(suffix_dedup.merge_bucket(50), key(0), runs)
+    left = [measured(suffix_dedup.cut_spans, key(n), t, of(spans, n)) for n, t in chunks.items()]
+    assert [t["n_removed"].to_pylist() for t in left] == [[0] * 500, [4_000] * 500]
+    assert [t["n_spans"].to_pylist() for t in left] == [[0] * 500, [1] * 500]
+    assert peaks["suffix_runs"] < 30 and peaks["merge_bucket"] < 60 and peaks["cut_spans"] < 10
+
+
+def test_removed_runs_join_spans_that_touch_but_not_across_texts():
+    offsets = np.array([0, 100, 100, 300])
+    spans = np.array([[150, 210], [40, 100], [100, 150], [0, 50], [20, 30], [220, 300]])
+    runs = suffix_dedup.removed_runs(spans, offsets)
+    assert np.stack(runs, 1).tolist() == [[0, 100, 0], [100, 210, 2], [220, 300, 2]]
+    assert [len(x) for x in suffix_dedup.removed_runs(spans[:0], offsets)] == [0, 0, 0]
+
+
 def test_repeated_hashes_take_no_longer_in_many_runs():
     """Each bucket gets a run from every chunk, so the time must follow the hashes and not the runs."""
     hashes = np.random.default_rng(3).integers(0, 60_000, 100_000).astype(np.uint32)
